@@ -13,11 +13,23 @@ from finlytics.workspace import area, source_tag
 
 
 def read_feed(spark: SparkSession, base: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """The source table's files below ``base`` as a stream with the declared schema."""
-    return (spark.readStream.schema(SOURCE_SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(base))
+    """The source table below ``base`` as a stream with the declared schema.
+
+    The table may be one Parquet file (``<table>.parquet``, picked out of ``base`` by name) or
+    a folder of that name that the feed keeps appending files to.
+    """
+    reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
+              .option("maxFilesPerTrigger", files_per_trigger))
+    path = source_path(base, table)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def stream_area(spark: SparkSession, base: str, table: str, job: str) -> str:

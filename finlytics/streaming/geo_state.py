@@ -1,0 +1,82 @@
+"""Per-card state for the impossible-travel check, run inside Python workers.
+
+The module is shipped to workers by value, so the streaming job works however the workers'
+Python path is set up.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+# Impossible travel: more than 100 km from the previous payment at above 900 km/h.
+GEO_MIN_KM, GEO_MIN_KMH = 100.0, 900.0
+EARTH_RADIUS_KM = 6371.0
+# How long a card's positions stay in state; payments later than this lose their predecessor.
+GEO_HISTORY_SECONDS = 7 * 86400
+
+GEO_STATE = "times array<long>, ids array<long>, lats array<double>, lons array<double>"
+GEO_OUT = ("payment_id long, card_id long, prev_transaction_id long, distance_km double, "
+           "speed_kmh double, flagged boolean, seq long")
+
+
+def _haversine(lat1, lon1, lat2, lon2):
+    p1, p2 = np.radians(lat1), np.radians(lat2)
+    dp, dl = p2 - p1, np.radians(lon2 - lon1)
+    a = np.sin(dp / 2) ** 2 + np.cos(p1) * np.cos(p2) * np.sin(dl / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0.0, 1.0)))
+
+
+def judge_card_payments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a card's new payments into its recent history and judge affected payments.
+
+    A payment is judged against its predecessor in (time, id) order. A late payment changes
+    its successor's predecessor, so the successor is judged again; the newest judgement of
+    each payment wins when the log is read.
+    """
+    card = int(key[0])
+    if state.exists:
+        times, ids, lats, lons = state.get
+        hist = pd.DataFrame({"t": list(times), "id": list(ids), "lat": list(lats), "lon": list(lons)})
+    else:
+        hist = pd.DataFrame({"t": [], "id": [], "lat": [], "lon": []})
+    hist["new"] = False
+    new = pd.concat(list(batches), ignore_index=True)
+    new = pd.DataFrame({"t": new["t"].astype("int64"), "id": new["payment_id"].astype("int64"),
+                        "lat": new["latitude"].astype(float), "lon": new["longitude"].astype(float)})
+    new = new[~new["id"].isin(hist["id"])].drop_duplicates("id")
+    new["new"] = True
+    merged = pd.concat([hist, new], ignore_index=True).sort_values(["t", "id"]).reset_index(drop=True)
+    merged["t"] = merged["t"].astype("int64")
+    merged["id"] = merged["id"].astype("int64")
+    is_new = merged["new"].to_numpy(dtype=bool)
+    prev_new = np.concatenate([[False], is_new[:-1]])
+    affected = (is_new | prev_new) & (np.arange(len(merged)) > 0)
+    idx = np.nonzero(affected)[0]
+    out = pd.DataFrame(columns=["payment_id", "card_id", "prev_transaction_id", "distance_km",
+                                "speed_kmh", "flagged", "seq"])
+    if len(idx):
+        cur, prev = merged.iloc[idx], merged.iloc[idx - 1]
+        dist = _haversine(prev["lat"].to_numpy(), prev["lon"].to_numpy(),
+                          cur["lat"].to_numpy(), cur["lon"].to_numpy())
+        hours = (cur["t"].to_numpy() - prev["t"].to_numpy()) / 3.6e9
+        with np.errstate(divide="ignore", invalid="ignore"):
+            speed = np.where(hours > 0, dist / np.where(hours > 0, hours, 1.0), np.nan)
+        flagged = (dist > GEO_MIN_KM) & (np.isnan(speed) | (speed > GEO_MIN_KMH))
+        out = pd.DataFrame({
+            "payment_id": cur["id"].to_numpy(), "card_id": card,
+            "prev_transaction_id": prev["id"].to_numpy(), "distance_km": dist,
+            "speed_kmh": speed, "flagged": flagged,
+            "seq": np.arange(len(idx), dtype="int64")})
+    horizon = int(merged["t"].max()) - GEO_HISTORY_SECONDS * 1_000_000 if len(merged) else 0
+    kept = merged[merged["t"] >= horizon]
+    state.update((kept["t"].tolist(), kept["id"].tolist(), kept["lat"].tolist(), kept["lon"].tolist()))
+    yield out
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
