@@ -56,18 +56,33 @@ def train_test_split(loans: DataFrame) -> DataFrame:
 
 
 class LoanModels:
-    """Both default models fitted on the same training rows, with test predictions.
+    """The default models, fitted on demand on the same training rows, with test predictions.
 
-    Encoders are fitted on training rows only. Training rows are persisted while the two
-    models fit (MLlib passes over them many times) and released afterwards.
+    Encoders are fitted on training rows only. Training rows are persisted while models fit
+    (MLlib passes over them many times) and released afterwards. A query that needs one model
+    fits only that one.
     """
 
     def __init__(self, loans: DataFrame):
         usable = usable_loans(loans)
         self.train = usable.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
         self.test = usable.filter(F.col("split") == "test")
-        self.lr = fit_logistic(self.train, feature_stages(NUMERIC_FEATURES, CATEGORY_FEATURES), LABEL)
-        self.rf = fit_forest(self.train, feature_stages(NUMERIC_FEATURES, CATEGORY_FEATURES), LABEL)
+        self._lr: PipelineModel | None = None
+        self._rf: PipelineModel | None = None
+
+    @property
+    def lr(self) -> PipelineModel:
+        if self._lr is None:
+            self._lr = fit_logistic(self.train, feature_stages(NUMERIC_FEATURES, CATEGORY_FEATURES),
+                                    LABEL)
+        return self._lr
+
+    @property
+    def rf(self) -> PipelineModel:
+        if self._rf is None:
+            self._rf = fit_forest(self.train, feature_stages(NUMERIC_FEATURES, CATEGORY_FEATURES),
+                                  LABEL)
+        return self._rf
 
     def predictions(self, model: PipelineModel) -> DataFrame:
         return model.transform(self.test).select(
@@ -104,12 +119,16 @@ def default_modeling(spark: SparkSession, base: str) -> DataFrame:
 
 def lr_predictions(spark: SparkSession, base: str) -> DataFrame:
     models = LoanModels(read_source(spark, base, LOAN_TABLE))
-    return models.predictions(models.lr)
+    model = models.lr
+    models.release()
+    return models.predictions(model)
 
 
 def rf_predictions(spark: SparkSession, base: str) -> DataFrame:
     models = LoanModels(read_source(spark, base, LOAN_TABLE))
-    return models.predictions(models.rf)
+    model = models.rf
+    models.release()
+    return models.predictions(model)
 
 
 def rf_confusion(spark: SparkSession, base: str) -> DataFrame:
@@ -231,7 +250,7 @@ def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
     indexer = StringIndexer(inputCol="merchant_type", outputCol="merchant_index", handleInvalid="keep")
     encoder = OneHotEncoder(inputCol="merchant_index", outputCol="merchant_vec", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FRAUD_FEATURES + ["merchant_vec"], outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, seed=42)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=42)
     model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train)
     model.write().overwrite().save(area(spark, "models", source_tag(source_path(base, "card_payments")),
                                         "card_fraud_gbt"))
