@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlytics.functions.money import exact_sum, mean_half_up, round_half_up, sum_half_up
+from finlytics.functions.money import as_decimal, exact_sum, mean_half_up, round_half_up, sum_half_up
 from finlytics.functions.timecols import parse_day_first, utc_date, utc_hour, utc_month_text
 from finlytics.operators.profile import describe_long, preview
 from finlytics.operators.ranking import dedupe_on_key, top_k, with_share_of_total
 from finlytics.operators.stats import exact_quantiles, pearson
 from finlytics.plans.sqltext import dmean, dparse, dsum
 from finlytics.sources.tables import read_source
+from finlytics.workspace import shared_dir
 
 TABLE = "customer_transactions"
 DIGITAL_CHANNELS = ("mobile", "online", "wallet")
@@ -307,32 +308,110 @@ def daily_rolling_spend(txns: DataFrame) -> DataFrame:
                        round_half_up(F.sum("_spend").over(w)).alias("rolling_7d_spend"))
 
 
+STUDY_KEYS = ["merchant_category", "channel", "branch_id", "is_international", "txn_hour",
+              "day_of_week"]
+
+
+def study_cube(txns: DataFrame) -> DataFrame:
+    """One aggregate that every spending report of the study can be re-aggregated from.
+
+    Grouped by category, channel, branch, flag, hour and weekday, it holds the row count and
+    exact decimal sums of amounts and squared amounts, so counts, sums, means, standard
+    deviations and the amount/flag correlation all derive without another scan. Its size is
+    bounded by the product of those key cardinalities, not by the number of transactions.
+    """
+    t = with_txn_time(txns)
+    x = as_decimal("amount")
+    return t.groupBy(
+        "merchant_category", "channel", "branch_id", "is_international",
+        utc_hour(F.col("txn_time")).alias("txn_hour"),
+        F.dayofweek(utc_date(F.col("txn_time"))).alias("day_of_week"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.count("amount").alias("n_amt"), F.sum(x).alias("s"),
+          F.sum(x * x).alias("s2"), F.min("amount").alias("lo"), F.max("amount").alias("hi"))
+
+
+def _cube_sum(key: str, cube: DataFrame, name: str) -> DataFrame:
+    return cube.groupBy(key).agg(round_half_up(F.sum("s")).alias(name))
+
+
+def _cube_mean(col: str = "s", n: str = "n_amt"):
+    return round_half_up(F.try_divide(F.sum(col).cast("decimal(30,2)"), F.sum(n)))
+
+
 def customer_transaction_analysis(txns: DataFrame) -> DataFrame:
     """The whole transaction study as one long table: (report, key, metric, value).
 
-    Every spending report of this module is computed and stacked, so one action runs the study
-    and a dashboard can pick rows by report and metric.
+    All spending reports come from one shared aggregate (``study_cube``): the table is scanned
+    once for them and once more for the exact distinct counts, instead of once per report. The
+    cube is checkpointed to the shared folder, so the reports re-read the small aggregate rather
+    than recomputing it, and losing an executor does not send them back to the raw table.
     """
+    shared_dir(txns.sparkSession)
+    cube = study_cube(txns).checkpoint(eager=True)
+
     def long(report: str, df: DataFrame, key: str, metrics: list[str]) -> DataFrame:
         entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
                             for m in metrics])
         return df.select(F.lit(report).alias("report"), F.col(key).cast("string").alias("key"),
                          F.inline(entries))
 
+    totals = cube.agg(
+        F.sum("n_amt").alias("count"), F.sum("s").cast("decimal(30,2)").alias("_s"),
+        F.sum("s2").alias("_s2"), F.min("lo").alias("min"), F.max("hi").alias("max"),
+        F.sum("n").alias("_n"),
+        F.sum(F.coalesce("s", F.lit(0)) * F.coalesce("is_international", F.lit(0))).alias("_sxy"),
+        F.sum(F.col("n") * F.coalesce("is_international", F.lit(0))).alias("_sy"),
+        F.sum(F.col("n") * F.coalesce("is_international", F.lit(0))
+              * F.coalesce("is_international", F.lit(0))).alias("_syy"))
+    n_amt = F.col("count").cast("decimal(20,0)")
+    var = F.try_divide(F.col("_s2") - F.try_divide(F.col("_s") * F.col("_s"), n_amt),
+                       n_amt - F.lit(1))
+    n = F.col("_n").cast("decimal(20,0)")
+    cov = n * F.col("_sxy") - F.col("_s") * F.col("_sy")
+    vx = n * F.col("_s2") - F.col("_s") * F.col("_s")
+    vy = n * F.col("_syy") - F.col("_sy") * F.col("_sy")
+    summary = totals.select(
+        F.col("count").cast("double").alias("count"),
+        F.try_divide(F.col("_s"), n_amt).cast("double").alias("mean"),
+        F.when(F.col("count") > 1, F.sqrt(var.cast("double"))).alias("stddev"),
+        "min", "max",
+        F.try_divide(cov.cast("double"), F.sqrt(vx.cast("double") * vy.cast("double")))
+        .alias("correlation"),
+        F.lit(None).cast("string").alias("k"))
+    describe = summary.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("summary"), F.col(m).alias("amount"))
+        for m in ("count", "mean", "stddev", "min", "max")])))
+
+    by_cat = cube.groupBy("merchant_category").agg(F.sum("n").alias("count"),
+                                                   _cube_mean().alias("avg_spend"),
+                                                   round_half_up(F.sum("s")).alias("total_spend"))
+    by_channel = cube.groupBy("channel").agg(F.sum("s").alias("_spend"))
+    share = with_share_of_total(by_channel, "_spend", "spend_share_pct").select(
+        "channel", round_half_up("_spend").alias("total_spend"), "spend_share_pct")
+    by_hour = cube.groupBy("txn_hour").agg(_cube_mean().alias("avg_amount"),
+                                           F.sum("n").alias("txn_count"))
+    by_branch = cube.groupBy("branch_id").agg(round_half_up(F.sum("s")).alias("total_spend"),
+                                              F.sum("n").alias("txn_count"))
     parts = [
-        long("profile_amount", describe_amount(txns), "summary", ["amount"]),
-        long("top_categories", top_categories(txns), "merchant_category", ["count"]),
-        long("channel_share", channel_share(txns), "channel", ["total_spend", "spend_share_pct"]),
-        long("international_spend", international_spend(txns), "is_international", ["total_spend"]),
-        long("top_category_avg", top_category_avg(txns), "merchant_category", ["avg_spend"]),
-        long("hourly_profile", hourly_profile(txns), "txn_hour", ["avg_amount", "txn_count"]),
-        long("weekday_spend", weekday_spend(txns), "day_of_week", ["total_spend"]),
-        long("top_branches", top_branches(txns), "branch_id", ["total_spend", "txn_count"]),
-        long("category_spend", category_spend(txns), "merchant_category", ["total_spend"]),
-        long("channel_spend", channel_spend(txns), "channel", ["total_spend"]),
-        long("hourly_counts", hourly_counts(txns), "txn_hour", ["txn_count"]),
-        long("amount_intl_corr", amount_intl_corr(txns).withColumn("k", F.lit(None)), "k",
-             ["correlation"]),
+        long("profile_amount", describe, "summary", ["amount"]),
+        long("top_categories", top_k(by_cat, [F.desc("count"), F.asc_nulls_first("merchant_category")], 10),
+             "merchant_category", ["count"]),
+        long("channel_share", share, "channel", ["total_spend", "spend_share_pct"]),
+        long("international_spend", _cube_sum("is_international", cube, "total_spend"),
+             "is_international", ["total_spend"]),
+        long("top_category_avg", top_k(by_cat, [F.desc_nulls_last("avg_spend"),
+                                                F.asc_nulls_first("merchant_category")], 10),
+             "merchant_category", ["avg_spend"]),
+        long("hourly_profile", by_hour, "txn_hour", ["avg_amount", "txn_count"]),
+        long("weekday_spend", _cube_sum("day_of_week", cube, "total_spend"), "day_of_week",
+             ["total_spend"]),
+        long("top_branches", top_k(by_branch, [F.desc_nulls_last("total_spend"),
+                                               F.asc_nulls_first("branch_id")], 10),
+             "branch_id", ["total_spend", "txn_count"]),
+        long("category_spend", by_cat, "merchant_category", ["total_spend"]),
+        long("channel_spend", share, "channel", ["total_spend"]),
+        long("hourly_counts", by_hour, "txn_hour", ["txn_count"]),
+        long("amount_intl_corr", summary, "k", ["correlation"]),
         long("distinct_counts", distinct_counts(txns).withColumn("k", F.lit(None)), "k",
              ["unique_txns", "unique_customers", "merchant_categories", "channels", "branches"]),
     ]
