@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlytics.functions.money import exact_sum, mean_half_up, round_half_up, sum_half_up
 from finlytics.functions.rules import band, first_match, safe_ratio
 from finlytics.operators.profile import null_counts
+from finlytics.operators.sequence import with_previous
 from finlytics.operators.stats import exact_quantiles, zscores
 from finlytics.plans.sqltext import dmean, dsum
 from finlytics.sources.catalog import merge_by_key, publish
@@ -95,19 +96,24 @@ def summary(claims: DataFrame) -> DataFrame:
         sum_half_up("Claim_Amount").alias("Total_Claim_Value"))
 
 
-def duplicates(claims: DataFrame, window_days: int = DUPLICATE_WINDOW_DAYS) -> DataFrame:
+def duplicates(claims: DataFrame, window_days: int = DUPLICATE_WINDOW_DAYS,
+               bucket_days: int = 31) -> DataFrame:
     """Claims repeating the previous claim of the same policy and amount within the window.
 
-    Partitioning by (policy, amount) keeps a heavy policy's claims spread over many window
-    partitions: only claims of equal amount share one.
+    The previous claim is found per (policy, amount) in date order, windowing within month-long
+    date buckets with exact boundary repair, so even one policy and amount holding a large
+    share of all claims is spread over many tasks.
     """
     valid = claims.filter(F.col("Claim_Date").isNotNull() & F.col("Claim_Amount").isNotNull())
-    w = Window.partitionBy("Policy_ID", "Claim_Amount").orderBy("Claim_Date", "Claim_ID")
-    with_prev = valid.select(
+    seconds = F.unix_date("Claim_Date").cast("long") * 86400
+    with_prev = with_previous(valid.select("Claim_ID", "Policy_ID", "Claim_Date", "Claim_Amount"),
+                              ["Policy_ID", "Claim_Amount"], ["Claim_Date", "Claim_ID"],
+                              ["Claim_ID", "Claim_Date"], seconds, bucket_days * 86400)
+    out = with_prev.select(
         "Claim_ID", "Policy_ID", "Claim_Date", "Claim_Amount",
-        F.lag("Claim_ID").over(w).alias("original_claim_id"),
-        F.datediff(F.col("Claim_Date"), F.lag("Claim_Date").over(w)).alias("days_apart"))
-    return (with_prev.filter(F.col("days_apart").between(0, window_days))
+        F.col("prev_Claim_ID").alias("original_claim_id"),
+        F.datediff(F.col("Claim_Date"), F.col("prev_Claim_Date")).alias("days_apart"))
+    return (out.filter(F.col("days_apart").between(0, window_days))
             .orderBy("Claim_Date", "Claim_ID"))
 
 

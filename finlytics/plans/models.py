@@ -31,6 +31,7 @@ from finlytics.operators.ml import (
     source_of_slot,
 )
 from finlytics.operators.ranking import dedupe_on_key
+from finlytics.operators.sequence import with_prefix_totals, with_previous, with_trailing_counts
 from finlytics.operators.stats import top_share_threshold
 from finlytics.plans.loans import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 from finlytics.sources.tables import read_source, source_path
@@ -206,24 +207,33 @@ FRAUD_FEATURES = ["log_amount", "hour", "log_gap_min", "dist_prev_km", "log_spee
                   "dist_home_km", "recent_10min", "recent_60min", "prior_payments"]
 
 
-def payment_features(payments: DataFrame) -> DataFrame:
+def payment_features(payments: DataFrame, bucket_seconds: int = 86400) -> DataFrame:
     """Per payment, features from its own columns and its card's earlier payments only.
 
     Earlier payments are ordered by event time, then payment id, within each card. Distance
-    to the card's usual place uses the running mean position of its earlier payments.
+    to the card's usual place uses the mean position of its earlier payments. Card history is
+    computed per (card, day) with exact boundary repair (``finlytics.operators.sequence``), so
+    a card holding a large share of all payments is still spread over many tasks.
     """
-    uniq = dedupe_on_key(payments, "payment_id").filter(F.col("transaction_time").isNotNull())
-    order = Window.partitionBy("card_id").orderBy("transaction_time", "payment_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    secs = F.unix_seconds("transaction_time")
-    ranged = Window.partitionBy("card_id").orderBy(secs)
-    prev_lat = F.lag("latitude").over(order)
-    prev_lon = F.lag("longitude").over(order)
-    gap_min = (secs - F.lag(secs).over(order)) / 60.0
-    dist_prev = haversine_km(prev_lat, prev_lon, F.col("latitude"), F.col("longitude"))
-    home = haversine_km(F.avg("latitude").over(before), F.avg("longitude").over(before),
+    uniq = (dedupe_on_key(payments, "payment_id").filter(F.col("transaction_time").isNotNull())
+            .withColumn("_secs", F.unix_seconds("transaction_time")))
+    order = ["transaction_time", "payment_id"]
+    secs = F.col("_secs")
+    hist = with_previous(uniq, ["card_id"], order, ["latitude", "longitude", "_secs"], secs,
+                         bucket_seconds)
+    hist = with_prefix_totals(
+        hist, ["card_id"], order,
+        {"_sum_lat": F.col("latitude"), "_sum_lon": F.col("longitude"),
+         "_n_pos": F.when(F.col("latitude").isNotNull(), F.lit(1))},
+        secs, bucket_seconds, count_name="_prior")
+    hist = with_trailing_counts(hist, ["card_id"], "_secs",
+                                {"recent_10min": 600, "recent_60min": 3600}, bucket_seconds)
+    gap_min = (secs - F.col("prev__secs")) / 60.0
+    dist_prev = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"),
+                             F.col("latitude"), F.col("longitude"))
+    home = haversine_km(F.col("_sum_lat") / F.col("_n_pos"), F.col("_sum_lon") / F.col("_n_pos"),
                         F.col("latitude"), F.col("longitude"))
-    feats = uniq.select(
+    return hist.select(
         "payment_id", "card_id", "is_fraud", "merchant_type",
         F.log1p(F.greatest(F.coalesce("transaction_amount", F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
         utc_hour(F.col("transaction_time")).cast("double").alias("hour"),
@@ -232,11 +242,10 @@ def payment_features(payments: DataFrame) -> DataFrame:
         F.log1p(F.coalesce(dist_prev / F.greatest(gap_min / 60.0, F.lit(1.0 / 60)), F.lit(0.0)))
         .alias("log_speed"),
         F.coalesce(home, F.lit(0.0)).alias("dist_home_km"),
-        (F.count(F.lit(1)).over(ranged.rangeBetween(-600, 0)) - 1).cast("double").alias("recent_10min"),
-        (F.count(F.lit(1)).over(ranged.rangeBetween(-3600, 0)) - 1).cast("double").alias("recent_60min"),
-        (F.row_number().over(order) - 1).cast("double").alias("prior_payments"),
+        F.col("recent_10min").cast("double").alias("recent_10min"),
+        F.col("recent_60min").cast("double").alias("recent_60min"),
+        F.col("_prior").cast("double").alias("prior_payments"),
     )
-    return feats
 
 
 def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
