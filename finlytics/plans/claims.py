@@ -256,7 +256,10 @@ def screening_report_job(spark: SparkSession, base: str, table: str = SUMMARY_TA
     report = null_counts(spark.table(TABLE), TABLE).collect()
     LOG.info("insurance_claims null counts: %s", {r["column_name"]: r["null_count"] for r in report})
     stored = summary(spark.table(TABLE))
-    return publish(stored, table, path or area(spark, "tables", table))
+    try:
+        return publish(stored, table, path or area(spark, "tables", table))
+    finally:
+        spark.catalog.dropTempView(TABLE)
 
 
 def upsert_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -170,7 +170,10 @@ def batch_report_job(spark: SparkSession, base: str, table: str = SUMMARY_TABLE,
     report = null_counts(spark.table(TABLE), TABLE).collect()
     LOG.info("card_payments null counts: %s", {r["column_name"]: r["null_count"] for r in report})
     stored = summary(spark.sql(f"SELECT * FROM {TABLE}"))
-    return publish(stored, table, path or area(spark, "tables", table))
+    try:
+        return publish(stored, table, path or area(spark, "tables", table))
+    finally:
+        spark.catalog.dropTempView(TABLE)
 
 
 # --- DuckDB statements of the same results --------------------------------------------------
