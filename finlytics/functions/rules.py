@@ -46,3 +46,12 @@ def band(
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double; NULL when either is NULL or the divisor is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def canonical_label(value: Column, labels: Sequence[str]) -> Column:
+    """``value`` spelled as the matching entry of ``labels``, ignoring case and outer spaces.
+
+    Text that matches no label is returned trimmed; NULL stays NULL.
+    """
+    cleaned = F.trim(value)
+    return first_match([(F.lower(cleaned) == label.lower(), label) for label in labels], cleaned)

@@ -17,7 +17,7 @@ from finlytics.functions.rules import first_match
 from finlytics.operators.profile import null_counts
 from finlytics.operators.ranking import dedupe_on_key, top_k
 from finlytics.operators.stats import zscores
-from finlytics.plans.sqltext import dmean, dsum
+from finlytics.plans.sqltext import dmean, dquot, dsum
 from finlytics.sources.tables import read_source
 
 TABLE = "branch_performance"
@@ -190,6 +190,35 @@ def customer_activity(directory: DataFrame, txns: DataFrame, lines: DataFrame) -
     )
 
 
+def staff_productivity(directory: DataFrame, txns: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per directory branch: reported revenue and active customers per staff member.
+
+    Revenue and profit come from all reported lines whose branch name matches the directory's
+    after trimming outer spaces; active customers are the distinct customers of its
+    transactions (replays count once). A missing or zero staff count gives NULL ratios. Each
+    input is reduced to one row per branch before the joins, so the joins never see more rows
+    than there are branches.
+    """
+    uniq = dedupe_on_key(txns, "transaction_id")
+    customers = uniq.groupBy("branch_id").agg(F.count_distinct("customer_id").alias("_customers"))
+    results = lines.groupBy(F.trim("Branch_Name").alias("_name")).agg(
+        exact_sum("Revenue").alias("_rev"), exact_sum("Profit").alias("_profit"))
+    joined = (directory.select("branch_id", "Branch_Name", "Region", "Branch_Status", "Staff_Count",
+                               F.trim("Branch_Name").alias("_name"))
+              .join(customers, "branch_id", "left")
+              .join(results, "_name", "left"))
+    staff = F.when(F.col("Staff_Count") > 0, F.col("Staff_Count"))
+    active = F.coalesce("_customers", F.lit(0)).cast("long")
+    return joined.select(
+        "branch_id", "Branch_Name", "Region", "Branch_Status", "Staff_Count",
+        active.alias("active_customers"), round_half_up("_rev").alias("total_revenue"),
+        round_half_up("_profit").alias("total_profit"),
+        round_half_up(F.try_divide(F.col("_rev"), staff)).alias("revenue_per_staff"),
+        round_half_up(F.try_divide(F.col("_profit"), staff)).alias("profit_per_staff"),
+        round_half_up(F.try_divide(active.cast("decimal(20,0)"), staff)).alias("customers_per_staff"),
+    )
+
+
 # --- jobs over a source folder --------------------------------------------------------------
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -253,6 +282,11 @@ def customer_activity_job(spark, base):
                              read_source(spark, base, "customer_transactions"), _lines(spark, base))
 
 
+def staff_productivity_job(spark, base):
+    return staff_productivity(read_source(spark, base, "branch_directory"),
+                              read_source(spark, base, "customer_transactions"), _lines(spark, base))
+
+
 def performance_review_job(spark: SparkSession, base: str) -> DataFrame:
     """Grade every branch; first reports NULLs per input column (one pass) to the log."""
     lines = _lines(spark, base)
@@ -347,3 +381,19 @@ SELECT d.branch_id, d.Branch_Name, d.Region, coalesce(a.c, 0) AS customers,
        NULLIF(r.rev, 0)::DOUBLE / NULLIF(coalesce(a.c, 0), 0) AS revenue_per_customer
 FROM branch_directory d LEFT JOIN a ON d.branch_id = a.branch_id LEFT JOIN r ON d.Branch_Name = r.Branch_Name
 """
+STAFF_PRODUCTIVITY_SQL = f"""
+WITH u AS (SELECT * FROM customer_transactions QUALIFY row_number() OVER (PARTITION BY transaction_id) = 1),
+a AS (SELECT branch_id, count(DISTINCT customer_id) AS c FROM u GROUP BY 1),
+r AS (SELECT trim(Branch_Name) AS name, sum(Revenue::DECIMAL(18,2)) AS rev,
+             sum(Profit::DECIMAL(18,2)) AS pr
+      FROM branch_performance GROUP BY 1),
+j AS (SELECT d.*, coalesce(a.c, 0) AS active, r.rev, r.pr,
+             CASE WHEN d.Staff_Count > 0 THEN d.Staff_Count END AS staff
+      FROM branch_directory d LEFT JOIN a ON d.branch_id = a.branch_id
+      LEFT JOIN r ON trim(d.Branch_Name) = r.name)
+SELECT branch_id, Branch_Name, Region, Branch_Status, Staff_Count, active AS active_customers,
+       round(rev, 2)::DOUBLE AS total_revenue, round(pr, 2)::DOUBLE AS total_profit,
+       {dquot('rev', 'staff')} AS revenue_per_staff, {dquot('pr', 'staff')} AS profit_per_staff,
+       {dquot('active', 'staff')} AS customers_per_staff
+FROM j
+"""

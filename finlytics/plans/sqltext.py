@@ -20,6 +20,12 @@ def dmean(expr: str) -> str:
             f" / 100 END")
 
 
+def dquot(expr: str, divisor: str) -> str:
+    """A 2-decimal value divided by a positive whole number, rounded half away from zero."""
+    c = f"(({expr})::DECIMAL(18,2) * 100)::HUGEINT"
+    return (f"(sign({c}) * ((2 * abs({c}) + {divisor}) // (2 * {divisor})))::DOUBLE / 100")
+
+
 def dparse(text: str) -> str:
     """Strict dd-MM-yyyy HH:mm parse; NULL for anything else."""
     return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} "

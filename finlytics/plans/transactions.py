@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finlytics.functions.money import as_decimal, exact_sum, mean_half_up, round_half_up, sum_half_up
+from finlytics.functions.money import (as_decimal, exact_sum, mean_half_up, round_half_up,
+                                       share_pct_half_up, sum_half_up)
+from finlytics.functions.rules import canonical_label
 from finlytics.functions.timecols import parse_day_first, utc_date, utc_hour, utc_month_text
 from finlytics.operators.profile import describe_long, preview
 from finlytics.operators.ranking import dedupe_on_key, top_k, with_share_of_total
@@ -22,6 +24,8 @@ from finlytics.workspace import shared_dir
 
 TABLE = "customer_transactions"
 DIGITAL_CHANNELS = ("mobile", "online", "wallet")
+# The channels of the core-banking feed, spelled as the feed normally spells them.
+CHANNELS = ("POS", "Online", "Mobile", "ATM", "Wallet")
 
 
 def _txns(spark: SparkSession, base: str) -> DataFrame:
@@ -261,6 +265,27 @@ def digital_share(txns: DataFrame, digital: tuple[str, ...] = DIGITAL_CHANNELS)
     return sums.select(F.inline(F.array(row("Digital", "d"), row("Other", "o"))))
 
 
+def channel_month_spend(txns: DataFrame) -> DataFrame:
+    """Spend, transactions and distinct customers per channel and month, with each channel's
+    percentage of that month's spend, to follow the move to digital channels over time.
+
+    Replays count once; transactions whose time does not parse are left out. Channel spellings
+    that differ only in case or outer spaces are merged. Distinct customers are counted by
+    Spark's two-level distinct aggregation, which first reduces each task to one row per
+    (channel, month, customer), so the heavy aggregator account adds a handful of rows to the
+    shuffle. The monthly share runs over the aggregate (channels x months rows).
+    """
+    uniq = with_txn_time(unique_transactions(txns)).filter(F.col("txn_time").isNotNull())
+    per = uniq.groupBy(canonical_label(F.col("channel"), CHANNELS).alias("channel"),
+                       utc_month_text(F.col("txn_time")).alias("month")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count_distinct("customer_id").alias("customers"),
+        exact_sum("amount").alias("_spend"))
+    month_total = F.sum("_spend").over(Window.partitionBy("month"))
+    return per.select("channel", "month", "txn_count", "customers",
+                      round_half_up("_spend").alias("total_spend"),
+                      share_pct_half_up(F.col("_spend"), month_total).alias("spend_share_pct"))
+
+
 def region_spend(txns: DataFrame, directory: DataFrame) -> DataFrame:
     """Spend, transactions and customers per directory region (unknown branches: NULL).
 
@@ -507,6 +532,10 @@ def digital_share_job(spark: SparkSession, base: str) -> DataFrame:
     return digital_share(_txns(spark, base))
 
 
+def channel_month_spend_job(spark: SparkSession, base: str) -> DataFrame:
+    return channel_month_spend(_txns(spark, base))
+
+
 def region_spend_job(spark: SparkSession, base: str) -> DataFrame:
     return region_spend(_txns(spark, base), read_source(spark, base, "branch_directory"))
 
@@ -645,6 +674,19 @@ SELECT channel_group, round(s, 2)::DOUBLE AS total_spend,
        round(s * 100 / NULLIF(total, 0), 2)::DOUBLE AS spend_share_pct FROM s, t
 """
 
+CHANNEL_MONTH_SPEND_SQL = f"""
+WITH u AS (SELECT *, {dparse('txn_timestamp')} AS txn_time FROM {_UNIQUE}),
+g AS (SELECT CASE lower(trim(channel)) WHEN 'pos' THEN 'POS' WHEN 'online' THEN 'Online'
+                  WHEN 'mobile' THEN 'Mobile' WHEN 'atm' THEN 'ATM' WHEN 'wallet' THEN 'Wallet'
+                  ELSE trim(channel) END AS channel,
+             strftime(txn_time, '%Y-%m') AS month, count(*) AS txn_count,
+             count(DISTINCT customer_id) AS customers, sum(amount::DECIMAL(18,2)) AS s
+      FROM u WHERE txn_time IS NOT NULL GROUP BY 1, 2)
+SELECT channel, month, txn_count, customers, round(s, 2)::DOUBLE AS total_spend,
+       round(s * 100 / NULLIF(sum(s) OVER (PARTITION BY month), 0), 2)::DOUBLE AS spend_share_pct
+FROM g
+"""
+
 REGION_SPEND_SQL = f"""
 SELECT d.Region, count(*) AS txn_count, count(DISTINCT u.customer_id) AS customers,
        {dsum('u.amount')} AS total_spend

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from finlytics.functions.money import mean_half_up, sum_half_up
-from finlytics.functions.rules import band
+from finlytics.functions.rules import band, canonical_label
 from finlytics.functions.timecols import parse_day_first, utc_hour
 from finlytics.operators.profile import null_counts
 from finlytics.operators.stats import pearson, zscores
-from finlytics.plans import branches, claims, fraud, loans
+from finlytics.plans import branches, claims, fraud, loans, transactions
 
 
 def test_parse_day_first_is_strict(spark):
@@ -146,3 +146,50 @@ def test_haversine_quarter_meridian():
     from finlytics.streaming.geo_state import _haversine
     d = _haversine(0.0, 0.0, 90.0, 0.0)
     assert d == pytest.approx(math.pi / 2 * 6371.0)
+
+
+def test_canonical_label_merges_case_and_spaces(spark):
+    texts = ["online", " ATM", "Mobile ", "WALLET", "POS", "Pos ", "Kiosk ", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(canonical_label(F.col("t"), ("POS", "Online", "Mobile", "ATM",
+                                                                  "Wallet"))).collect()]
+    assert got == ["Online", "ATM", "Mobile", "Wallet", "POS", "POS", "Kiosk", "", None]
+
+
+def test_channel_month_spend_counts_replays_once(spark):
+    rows = [(1, 10, "05-01-2024 10:00", 10.005, "online"),
+            (1, 10, "05-01-2024 10:00", 10.005, "online"),   # replayed delivery
+            (2, 11, "06-01-2024 11:00", 20.0, "Online "),
+            (3, 10, "07-01-2024 12:00", 30.0, "ATM"),
+            (4, 12, "n/a", 99.0, "ATM"),                      # time does not parse
+            (5, 13, "01-02-2024 00:00", None, "POS")]
+    txns = spark.createDataFrame(rows, "transaction_id bigint, customer_id bigint, "
+                                       "txn_timestamp string, amount double, channel string")
+    got = {(r.channel, r.month): r for r in transactions.channel_month_spend(txns).collect()}
+    assert set(got) == {("Online", "2024-01"), ("ATM", "2024-01"), ("POS", "2024-02")}
+    online = got[("Online", "2024-01")]
+    assert (online.txn_count, online.customers, online.total_spend) == (2, 2, 30.01)
+    assert online.spend_share_pct == 50.01
+    assert got[("ATM", "2024-01")].spend_share_pct == 49.99
+    pos = got[("POS", "2024-02")]
+    assert (pos.txn_count, pos.total_spend, pos.spend_share_pct) == (1, None, None)
+
+
+def test_staff_productivity_ratios(spark):
+    directory = spark.createDataFrame(
+        [("BR0001", "North Hub", "North", "Active", 12), ("BR0002", "South Hub", "South", "Active", 0),
+         ("BR0003", "East Hub", "East", "Closed", None)],
+        "branch_id string, Branch_Name string, Region string, Branch_Status string, Staff_Count int")
+    txns = spark.createDataFrame(
+        [(1, 7, "BR0001"), (1, 7, "BR0001"), (2, 8, "BR0001"), (3, 8, "BR0002")],
+        "transaction_id bigint, customer_id bigint, branch_id string")
+    lines = spark.createDataFrame(
+        [("North Hub", 27000.0, 100.0), ("North Hub ", 487.14, -40.0), ("South Hub", 50.0, 5.0)],
+        "Branch_Name string, Revenue double, Profit double")
+    got = {r.branch_id: r for r in branches.staff_productivity(directory, txns, lines).collect()}
+    north = got["BR0001"]
+    assert (north.active_customers, north.total_revenue) == (2, 27487.14)
+    assert north.revenue_per_staff == 2290.60   # 2290.595 exactly, rounded half up
+    assert (north.profit_per_staff, north.customers_per_staff) == (5.0, 0.17)
+    assert got["BR0002"].revenue_per_staff is None and got["BR0002"].active_customers == 1
+    assert got["BR0003"].total_revenue is None and got["BR0003"].active_customers == 0

@@ -19,6 +19,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", [
     transactions.channel_share_job, transactions.hourly_profile_job, transactions.region_spend_job,
     transactions.customer_monthly_spend_job, transactions.daily_rolling_spend_job,
+    transactions.channel_month_spend_job, branches.staff_productivity_job,
     fraud.rule_confusion_job, fraud.hourly_label_report_job, claims.duplicates_job,
     claims.risk_review_queue_job, branches.performance_review_job, branches.month_over_month_job,
     loans.corr_matrix_job, loans.score_confusion_job,
