@@ -19,12 +19,15 @@ def parse_day_first(text: Column) -> Column:
     Never raises: impossible dates (30-02-2024), hours above 23, unpadded parts, seconds,
     ISO order, empty text and NULL all give NULL.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DAY_FIRST_PATTERN, i).cast("int")
+    # Once the pattern matches, every field sits at a fixed position, so the fields are cut
+    # out by position: one regular-expression test per row instead of one per field.
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
     return F.when(
         text.rlike(DAY_FIRST_PATTERN),
-        F.try_make_timestamp(part(3), part(2), part(1), part(4), part(5), F.lit(0), F.lit("UTC")),
+        F.try_make_timestamp(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2),
+                             F.lit(0), F.lit("UTC")),
     )
 
 
