@@ -35,7 +35,7 @@ from finlytics.operators.sequence import with_prefix_totals, with_previous, with
 from finlytics.operators.stats import top_share_threshold
 from finlytics.plans.loans import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 from finlytics.sources.tables import read_source, source_path
-from finlytics.workspace import area, source_tag
+from finlytics.workspace import area, checkpointed, source_tag
 
 LOAN_TABLE = "loan_applications"
 MODEL_NAMES = {"logistic_regression": "loan_lr", "random_forest": "loan_rf"}
@@ -330,7 +330,7 @@ def customer_clusters(spark: SparkSession, base: str, k: int = 4, max_rounds: in
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
         by_id = {r["cluster"]: [r[c] for c in cols] for r in means}
         centres = [by_id.get(i, centres[i]) for i in range(len(centres))]
-        nxt = _assign(feats, centres, cols).checkpoint()
+        nxt = checkpointed(_assign(feats, centres, cols))
         changed = nxt.join(assigned.withColumnRenamed("cluster", "_old"), "customer_id").filter(
             F.col("cluster") != F.col("_old")).limit(1).count()
         assigned = nxt

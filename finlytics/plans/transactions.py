@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from finlytics.functions.money import (as_decimal, exact_sum, mean_half_up, round_half_up,
                                        share_pct_half_up, sum_half_up)
-from finlytics.functions.rules import canonical_label
+from finlytics.functions.rules import canonical_label, first_match
 from finlytics.functions.timecols import parse_day_first, utc_date, utc_hour, utc_month_text
 from finlytics.operators.profile import describe_long, preview
 from finlytics.operators.ranking import dedupe_on_key, top_k, with_share_of_total
 from finlytics.operators.stats import exact_quantiles, pearson
 from finlytics.plans.sqltext import dmean, dparse, dsum
 from finlytics.sources.tables import read_source
-from finlytics.workspace import shared_dir
+from finlytics.workspace import checkpointed
 
 TABLE = "customer_transactions"
 DIGITAL_CHANNELS = ("mobile", "online", "wallet")
@@ -337,42 +337,49 @@ STUDY_KEYS = ["merchant_category", "channel", "branch_id", "is_international", "
               "day_of_week"]
 
 
-def study_cube(txns: DataFrame) -> DataFrame:
-    """One aggregate that every spending report of the study can be re-aggregated from.
+def study_totals(txns: DataFrame) -> DataFrame:
+    """One aggregate that every spending report of the study is read from.
 
-    Grouped by category, channel, branch, flag, hour and weekday, it holds the row count and
-    exact decimal sums of amounts and squared amounts, so counts, sums, means, standard
-    deviations and the amount/flag correlation all derive without another scan. Its size is
-    bounded by the product of those key cardinalities, not by the number of transactions.
+    Grouping sets give one row per value of each study key on its own (category, channel,
+    branch, flag, hour, weekday) and one grand-total row; ``dimension`` names the key a row
+    belongs to, or 'total'. Each row holds the row count and exact decimal sums of amounts and
+    squared amounts, so counts, sums, means, standard deviations and the amount/flag
+    correlation all derive without another scan. A task's partial aggregate holds at most one
+    row per key value, so the shuffle is bounded by the key cardinalities, not by the number
+    of transactions or by the product of the keys.
     """
     t = with_txn_time(txns)
-    x = as_decimal("amount")
-    return t.groupBy(
+    keyed = t.select(
         "merchant_category", "channel", "branch_id", "is_international",
         utc_hour(F.col("txn_time")).alias("txn_hour"),
         F.dayofweek(utc_date(F.col("txn_time"))).alias("day_of_week"),
-    ).agg(F.count(F.lit(1)).alias("n"), F.count("amount").alias("n_amt"), F.sum(x).alias("s"),
-          F.sum(x * x).alias("s2"), F.min("amount").alias("lo"), F.max("amount").alias("hi"))
+        "amount", as_decimal("amount").alias("_x"))
+    # Squared once per row here, rather than once per grouping set after the expansion.
+    keyed = keyed.withColumn("_x2", F.col("_x") * F.col("_x"))
+    dimension = first_match([(F.grouping(k) == 0, k) for k in STUDY_KEYS], "total")
+    return keyed.groupingSets([[k] for k in STUDY_KEYS] + [[]], *STUDY_KEYS).agg(
+        dimension.alias("dimension"), F.count(F.lit(1)).alias("n"),
+        F.count("amount").alias("n_amt"), F.sum("_x").alias("s"), F.sum("_x2").alias("s2"),
+        F.min("amount").alias("lo"), F.max("amount").alias("hi"))
 
 
-def _cube_sum(key: str, cube: DataFrame, name: str) -> DataFrame:
-    return cube.groupBy(key).agg(round_half_up(F.sum("s")).alias(name))
-
-
-def _cube_mean(col: str = "s", n: str = "n_amt"):
-    return round_half_up(F.try_divide(F.sum(col).cast("decimal(30,2)"), F.sum(n)))
+def _mean_of(s: str = "s", n: str = "n_amt"):
+    return round_half_up(F.try_divide(F.col(s).cast("decimal(30,2)"), F.col(n)))
 
 
 def customer_transaction_analysis(txns: DataFrame) -> DataFrame:
     """The whole transaction study as one long table: (report, key, metric, value).
 
-    All spending reports come from one shared aggregate (``study_cube``): the table is scanned
-    once for them and once more for the exact distinct counts, instead of once per report. The
-    cube is checkpointed to the shared folder, so the reports re-read the small aggregate rather
-    than recomputing it, and losing an executor does not send them back to the raw table.
+    All spending reports come from one shared aggregate (``study_totals``): the table is
+    scanned once for them and once more for the exact distinct counts, instead of once per
+    report. The aggregate is checkpointed to the shared folder, so the reports re-read its few
+    hundred rows rather than recomputing it, and losing an executor does not send them back to
+    the raw table.
     """
-    shared_dir(txns.sparkSession)
-    cube = study_cube(txns).checkpoint(eager=True)
+    totals_by_key = checkpointed(study_totals(txns))
+
+    def by(key: str) -> DataFrame:
+        return totals_by_key.filter(F.col("dimension") == key)
 
     def long(report: str, df: DataFrame, key: str, metrics: list[str]) -> DataFrame:
         entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
@@ -380,14 +387,19 @@ def customer_transaction_analysis(txns: DataFrame) -> DataFrame:
         return df.select(F.lit(report).alias("report"), F.col(key).cast("string").alias("key"),
                          F.inline(entries))
 
-    totals = cube.agg(
-        F.sum("n_amt").alias("count"), F.sum("s").cast("decimal(30,2)").alias("_s"),
-        F.sum("s2").alias("_s2"), F.min("lo").alias("min"), F.max("hi").alias("max"),
-        F.sum("n").alias("_n"),
-        F.sum(F.coalesce("s", F.lit(0)) * F.coalesce("is_international", F.lit(0))).alias("_sxy"),
-        F.sum(F.col("n") * F.coalesce("is_international", F.lit(0))).alias("_sy"),
-        F.sum(F.col("n") * F.coalesce("is_international", F.lit(0))
-              * F.coalesce("is_international", F.lit(0))).alias("_syy"))
+    on_total = F.col("dimension") == "total"
+    on_flag = F.col("dimension") == "is_international"
+    y = F.coalesce("is_international", F.lit(0))
+    totals = totals_by_key.filter(on_total | on_flag).agg(
+        F.sum(F.when(on_total, F.col("n_amt"))).alias("count"),
+        F.sum(F.when(on_total, F.col("s"))).cast("decimal(30,2)").alias("_s"),
+        F.sum(F.when(on_total, F.col("s2"))).alias("_s2"),
+        F.min(F.when(on_total, F.col("lo"))).alias("min"),
+        F.max(F.when(on_total, F.col("hi"))).alias("max"),
+        F.sum(F.when(on_total, F.col("n"))).alias("_n"),
+        F.sum(F.when(on_flag, F.coalesce("s", F.lit(0)) * y)).alias("_sxy"),
+        F.sum(F.when(on_flag, F.col("n") * y)).alias("_sy"),
+        F.sum(F.when(on_flag, F.col("n") * y * y)).alias("_syy"))
     n_amt = F.col("count").cast("decimal(20,0)")
     var = F.try_divide(F.col("_s2") - F.try_divide(F.col("_s") * F.col("_s"), n_amt),
                        n_amt - F.lit(1))
@@ -407,29 +419,32 @@ def customer_transaction_analysis(txns: DataFrame) -> DataFrame:
         F.struct(F.lit(m).alias("summary"), F.col(m).alias("amount"))
         for m in ("count", "mean", "stddev", "min", "max")])))
 
-    by_cat = cube.groupBy("merchant_category").agg(F.sum("n").alias("count"),
-                                                   _cube_mean().alias("avg_spend"),
-                                                   round_half_up(F.sum("s")).alias("total_spend"))
-    by_channel = cube.groupBy("channel").agg(F.sum("s").alias("_spend"))
-    share = with_share_of_total(by_channel, "_spend", "spend_share_pct").select(
+    by_cat = by("merchant_category").select(
+        "merchant_category", F.col("n").alias("count"), _mean_of().alias("avg_spend"),
+        round_half_up("s").alias("total_spend"))
+    share = with_share_of_total(by("channel").select("channel", F.col("s").alias("_spend")),
+                                "_spend", "spend_share_pct").select(
         "channel", round_half_up("_spend").alias("total_spend"), "spend_share_pct")
-    by_hour = cube.groupBy("txn_hour").agg(_cube_mean().alias("avg_amount"),
-                                           F.sum("n").alias("txn_count"))
-    by_branch = cube.groupBy("branch_id").agg(round_half_up(F.sum("s")).alias("total_spend"),
-                                              F.sum("n").alias("txn_count"))
+    by_hour = by("txn_hour").select("txn_hour", _mean_of().alias("avg_amount"),
+                                    F.col("n").alias("txn_count"))
+    by_branch = by("branch_id").select("branch_id", round_half_up("s").alias("total_spend"),
+                                       F.col("n").alias("txn_count"))
+
+    def spend_by(key: str) -> DataFrame:
+        return by(key).select(key, round_half_up("s").alias("total_spend"))
+
     parts = [
         long("profile_amount", describe, "summary", ["amount"]),
         long("top_categories", top_k(by_cat, [F.desc("count"), F.asc_nulls_first("merchant_category")], 10),
              "merchant_category", ["count"]),
         long("channel_share", share, "channel", ["total_spend", "spend_share_pct"]),
-        long("international_spend", _cube_sum("is_international", cube, "total_spend"),
-             "is_international", ["total_spend"]),
+        long("international_spend", spend_by("is_international"), "is_international",
+             ["total_spend"]),
         long("top_category_avg", top_k(by_cat, [F.desc_nulls_last("avg_spend"),
                                                 F.asc_nulls_first("merchant_category")], 10),
              "merchant_category", ["avg_spend"]),
         long("hourly_profile", by_hour, "txn_hour", ["avg_amount", "txn_count"]),
-        long("weekday_spend", _cube_sum("day_of_week", cube, "total_spend"), "day_of_week",
-             ["total_spend"]),
+        long("weekday_spend", spend_by("day_of_week"), "day_of_week", ["total_spend"]),
         long("top_branches", top_k(by_branch, [F.desc_nulls_last("total_spend"),
                                                F.asc_nulls_first("branch_id")], 10),
              "branch_id", ["total_spend", "txn_count"]),

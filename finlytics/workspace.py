@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceNotConfigured(RuntimeError):
@@ -44,3 +45,17 @@ def area(spark: SparkSession, *parts: str) -> str:
 def source_tag(path: str) -> str:
     """Short stable tag of a source location, so state for different inputs never mixes."""
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder, computed once; the result reads the files.
+
+    An eager checkpoint counts the rows in one job and writes them in a second one. The rows
+    are cached in between, so the second job reads the cache instead of recomputing the input.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
