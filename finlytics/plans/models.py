@@ -215,17 +215,21 @@ def payment_features(payments: DataFrame, bucket_seconds: int = 86400) -> DataFr
     computed per (card, day) with exact boundary repair (``finlytics.operators.sequence``), so
     a card holding a large share of all payments is still spread over many tasks.
     """
-    uniq = (dedupe_on_key(payments, "payment_id").filter(F.col("transaction_time").isNotNull())
-            .withColumn("_secs", F.unix_seconds("transaction_time")))
+    # Each history operator reads its input twice (rows and per-bucket summaries). The input of
+    # each step is saved once, so the payments are scanned and deduplicated once, not once per
+    # reference in the expanded plan.
+    uniq = checkpointed(
+        dedupe_on_key(payments, "payment_id").filter(F.col("transaction_time").isNotNull())
+        .withColumn("_secs", F.unix_seconds("transaction_time")))
     order = ["transaction_time", "payment_id"]
     secs = F.col("_secs")
-    hist = with_previous(uniq, ["card_id"], order, ["latitude", "longitude", "_secs"], secs,
-                         bucket_seconds)
-    hist = with_prefix_totals(
+    hist = checkpointed(with_previous(uniq, ["card_id"], order, ["latitude", "longitude", "_secs"],
+                                      secs, bucket_seconds))
+    hist = checkpointed(with_prefix_totals(
         hist, ["card_id"], order,
         {"_sum_lat": F.col("latitude"), "_sum_lon": F.col("longitude"),
          "_n_pos": F.when(F.col("latitude").isNotNull(), F.lit(1))},
-        secs, bucket_seconds, count_name="_prior")
+        secs, bucket_seconds, count_name="_prior"))
     hist = with_trailing_counts(hist, ["card_id"], "_secs",
                                 {"recent_10min": 600, "recent_60min": 3600}, bucket_seconds)
     gap_min = (secs - F.col("prev__secs")) / 60.0
