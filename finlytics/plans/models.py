@@ -365,23 +365,48 @@ def feature_encoding_job(spark: SparkSession, base: str) -> DataFrame:
     return feature_encoding(read_source(spark, base, LOAN_TABLE))
 
 
+# Category tables with more rows than this are joined with a shuffle instead of a broadcast.
+MAX_BROADCAST_LEVELS = 100_000
+
+
+def category_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(feature, value, index, levels)`` for every non-NULL value of each of ``cols``.
+
+    Values are ranked per column by row count descending, ties by value; the first gets index
+    0.0. All columns are counted in one scan (each row contributes one (column, value) pair per
+    column, combined map-side); the ranking windows run over the counts, one row per distinct
+    value.
+    """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in cols
+    ])).alias("_p")).select("_p.*").filter(F.col("value").isNotNull())
+    counts = pairs.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = Window.partitionBy("feature").orderBy(F.desc("_cnt"), F.asc("value"))
+    return counts.select(
+        "feature", "value", (F.row_number().over(ranked) - 1).cast("double").alias("index"),
+        F.count(F.lit(1)).over(Window.partitionBy("feature")).alias("levels"))
+
+
 def feature_encoding(loans: DataFrame) -> DataFrame:
     """Index ownership and purpose (most frequent first, ties by value; NULL stays NULL) and
     build the feature list: ten numerics, then k-1 one-hot slots per category.
 
-    The category ranking is an aggregate over the whole table joined back; the number of
-    categories is tiny, so the join is planned as a broadcast once its size is measured.
+    The rankings come from one scan. At most ``MAX_BROADCAST_LEVELS + 1`` of their rows are
+    fetched; when they all fit, those rows are broadcast to the loans, else the rankings are
+    joined with a shuffle.
     """
+    ranks = category_ranks(loans, CATEGORY_FEATURES)
+    head = ranks.limit(MAX_BROADCAST_LEVELS + 1).collect()
+    small = len(head) <= MAX_BROADCAST_LEVELS
+    if small:
+        ranks = loans.sparkSession.createDataFrame(head, ranks.schema)
     out = loans
     slot_lists = []
     for c in CATEGORY_FEATURES:
-        counts = loans.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_cnt"))
-        # One row per category: numbering them in a single partition is cheap.
-        ranks = counts.withColumn(f"{c}_index", (F.row_number().over(
-            Window.orderBy(F.desc("_cnt"), F.asc(c))) - 1).cast("double"))
-        levels = counts.agg(F.count(F.lit(1)).alias(f"_levels_{c}")).withColumn("_k", F.lit(0))
-        out = (out.join(ranks.select(c, f"{c}_index"), c, "left")
-               .withColumn("_k", F.lit(0)).join(F.broadcast(levels), "_k").drop("_k"))
+        table = ranks.filter(F.col("feature") == c).select(
+            F.col("value").alias(c), F.col("index").alias(f"{c}_index"),
+            F.col("levels").alias(f"_levels_{c}"))
+        out = out.join(F.broadcast(table) if small else table, c, "left")
         n_levels = F.col(f"_levels_{c}")
         slots = F.transform(F.sequence(F.lit(0), n_levels - 2),
                             lambda i: F.when(i.cast("double") == F.col(f"{c}_index"), 1.0).otherwise(0.0))

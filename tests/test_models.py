@@ -55,6 +55,14 @@ def test_feature_encoding_matches_direct_ranking(spark, sf001):
         assert enc[f"{c}_index"].reindex(raw.index).equals(expected)
     complete = raw.drop(columns=["loan_status"]).notna().all(axis=1)
     assert enc.features.reindex(raw.index)[~complete].isna().all()
+    levels = {c: raw[c].dropna().nunique() for c in ("home_ownership", "purpose")}
+    for loan_id, row in enc[complete.reindex(enc.index)].iterrows():
+        slots, start = list(row.features[10:]), 0
+        assert len(slots) == sum(k - 1 for k in levels.values())
+        for c in ("home_ownership", "purpose"):
+            k, idx = levels[c], int(row[f"{c}_index"])
+            assert slots[start:start + k - 1] == [1.0 if i == idx else 0.0 for i in range(k - 1)]
+            start += k - 1
 
 
 def test_customer_clusters_are_stable(spark, sf001):
