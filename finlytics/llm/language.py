@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Colu
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(column: pa.Array) -> pa.Array:
         names, scores, start = [], [], 0
-        ends = np.cumsum(pa.compute.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False))
         while start < len(column):
             before = ends[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES)))

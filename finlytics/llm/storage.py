@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from finlytics.workspace import area
@@ -35,7 +36,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
     """The same rows in slices of about ``CHUNK_BYTES`` of text (one row at least)."""
     for batch in batches:
         start, size = 0, 0
-        lengths = pa.compute.binary_length(batch[column]).fill_null(0).to_pylist()
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_pylist()
         for row, n in enumerate(lengths):
             if size and size + n > CHUNK_BYTES:
                 yield batch.slice(start, row - start)
