@@ -14,9 +14,10 @@ of their set bits' codes.
    documents of a slice share is sent on once, with the documents that share it beside it.
 3. Each document is compared with the smallest one that it meets most often, which settles
    copies and most near copies, and connected components are formed.
-4. Only where documents that meet are still in different components, all their pairs are
-   compared, one for each distinct set. No link between different texts is lost that way, and
-   a large group of copies never becomes pairs.
+4. Only where documents that meet are still in different components, all their pairs count,
+   one for each distinct set. The Hamming distance of short sketches rules out most of them,
+   and the rest are compared. No link between different texts is lost that way, and a large
+   group of copies never becomes pairs.
 
 Null, empty and blank texts have no shingles and link with nothing. Rows without a doc_id are
 returned unlinked. Rows that repeat a doc_id share its component.
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlytics.llm.components import connected_components
+from finlytics.llm.parts import meeting_in_parts
 from finlytics.llm.shingles import mixed, shingle_sets
 from finlytics.llm.storage import chunks, saved, table
 
@@ -64,15 +66,28 @@ def part_keys(codes: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def short_sketch(codes: np.ndarray) -> bytes:
+    """Parity sketch with about a bit for each shingle; halves of a sketch can be XORed."""
+    length = max(64, 1 << len(codes).bit_length())
+    flips = np.bincount((codes & np.uint64(length - 1)).astype(np.int64), minlength=length)
+    return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def folded(sketch: bytes, length: int) -> np.ndarray:
+    """The sketch brought down to ``length`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, length // 8), axis=0)
+
+
 class _Gathered:
     """Keys of some documents, to be sent on by bucket."""
 
     def __init__(self, buckets: int):
-        self.buckets, self.keys, self.docs, self.count = buckets, [], [], 0
+        self.buckets, self.keys, self.docs, self.sketches, self.count = buckets, [], [], [], 0
 
     def add(self, doc: int | None, codes: np.ndarray) -> None:
         same = int(mixed(codes).sum(dtype=np.uint64).astype(np.int64))
         self.docs.append((NO_ID if doc is None else doc, len(codes), same))
+        self.sketches.append(short_sketch(codes))
         self.keys.append(part_keys(codes if doc is not None else codes[:0]))
         self.count += len(self.keys[-1])
 
@@ -97,9 +112,10 @@ class _Gathered:
             columns["hot"].append(leads[leads["gid"] >> 40 == b].tobytes())
             columns["rest"].append(followers[b::self.buckets].tobytes())
             columns["sizes"].append(docs[b::self.buckets, :2].tobytes())
+        sketches = [self.sketches[b::self.buckets] for b in range(self.buckets)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(range(self.buckets), pa.int64()), *[pa.array(x, pa.binary()) for x in columns.values()]],
-            names=["bucket", *columns])
+            [pa.array(range(self.buckets), pa.int64()), *[pa.array(x, pa.binary()) for x in columns.values()],
+             pa.array(sketches, pa.list_(pa.binary()))], names=["bucket", *columns, "sketches"])
 
     @staticmethod
     def _hot(bucket: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,14 +163,18 @@ def _meet(rows: pa.Table) -> pa.Table:
         rest = np.concatenate([rest, out])
     sizes = joined("sizes", np.int64).reshape(-1, 2)
     nothing = pa.nulls(len(sizes), pa.int64())
+    sketches = pa.array([x for some in rows["sketches"].to_pylist() for x in some], pa.binary())
     return pa.concat_tables([
-        pa.table({c: pa.array(rest[c]) for c in MEMBER.names}),
+        pa.table({c: pa.array(rest[c]) for c in MEMBER.names} | {"sketch": pa.nulls(len(rest), pa.binary())}),
         pa.table({"gid": nothing, "doc": pa.array(sizes[:, 0]), "lead": nothing,
-                  "size": pa.array(sizes[:, 1]), "same": nothing})])
+                  "size": pa.array(sizes[:, 1]), "same": nothing, "sketch": sketches})])
 
 
 def meetings(docs: DataFrame) -> DataFrame:
-    """Groups of documents with equal keys, and a row without a group for every document's size."""
+    """Groups of documents with equal keys, and a row without a group for every document.
+
+    The latter has the document's size and short sketch.
+    """
     buckets = int(min(1 << 16, max(8, docs.count() // BUCKET_DOCS)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,9 +189,9 @@ def meetings(docs: DataFrame) -> DataFrame:
             yield gathered.rows()
 
     packed = docs.mapInArrow(run, "bucket long, docs binary, counts binary, keys binary, hot binary, "
-                                  "rest binary, sizes binary")
+                                  "rest binary, sizes binary, sketches array<binary>")
     return saved(packed.groupBy("bucket").applyInArrow(
-        _meet, "gid long, doc long, lead long, size long, same long"), "meetings")
+        _meet, "gid long, doc long, lead long, size long, same long, sketch binary"), "meetings")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -205,7 +225,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
              .groupBy("doc").agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("b")))
     links = saved(similar_pairs(often.select(F.col("doc").alias("a"), "b"), texts), "first-links")
     first = connected_components(links)
-    links = links.union(similar_pairs(_unsettled(groups, first), texts))
+    links = links.union(similar_pairs(_unsettled(met, first), texts))
     found = connected_components(links).withColumnRenamed("node", "doc")
     return (met.where("gid is null").join(found, "doc", "left")
             .select(F.when(F.col("doc") != int(NO_ID), F.col("doc")).alias("doc_id"),
@@ -213,19 +233,40 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     F.when(F.col("doc") != int(NO_ID), F.coalesce("component", "doc")).alias("component_id")))
 
 
-def _unsettled(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of documents that meet, fit in size and lie in different components."""
-    placed = (groups.select("gid", "doc", "size", "same").join(
-        components.withColumnRenamed("node", "doc"), "doc", "left")
-        .withColumn("component", F.coalesce("component", "doc")))
+def _possible(rows: pa.Table) -> pa.Table:
+    """Pairs of one group in different components that sizes and short sketches allow."""
+    doc, size, component, part = (rows[c].to_numpy() for c in ("doc", "size", "component", "part"))
+    sketches = rows["sketch"].to_pylist()
+    length = min(map(len, sketches))
+    sketches = np.stack([folded(x, length) for x in sketches])
+    pairs = []
+    for k in range(len(doc) - 1):
+        rest = slice(k + 1, None)
+        low, high = np.minimum(size[k], size[rest]), np.maximum(size[k], size[rest])
+        fits = (component[rest] != component[k]) & (4 * low >= 3 * high)
+        if rows["i"][0].as_py() != rows["j"][0].as_py():
+            fits &= part[rest] != part[k]
+        some = np.flatnonzero(fits)
+        distance = np.bitwise_count(sketches[k + 1 + some] ^ sketches[k]).sum(axis=1, dtype=np.int64)
+        some = some[7 * distance <= size[k] + size[k + 1 + some]]
+        pairs.append(np.stack([np.full(len(some), doc[k]), doc[k + 1 + some]]))
+    a, b = np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1)
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def _unsettled(met: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of documents that meet, may be similar and lie in different components."""
+    placed = (met.where("gid is not null").select("gid", "doc", "size", "same")
+              .join(components.withColumnRenamed("node", "doc"), "doc", "left")
+              .withColumn("component", F.coalesce("component", "doc")))
     open_groups = (placed.groupBy("gid").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                    .where("x <> y").select("gid"))
-    sets = saved(placed.join(open_groups, "gid").groupBy("gid", "component", "size", "same")
-                 .agg(F.min("doc").alias("doc")), "open-groups")
-    a, b = sets.alias("a"), sets.alias("b")
-    return (a.join(b, (F.col("a.gid") == F.col("b.gid")) & (F.col("a.component") < F.col("b.component"))
-                   & (4 * F.col("a.size") >= 3 * F.col("b.size")) & (4 * F.col("b.size") >= 3 * F.col("a.size")))
-            .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
+    sets = (placed.join(open_groups, "gid").groupBy("gid", "component", "size", "same")
+            .agg(F.min("doc").alias("doc")))
+    sketches = met.where("gid is null").groupBy("doc").agg(F.first("sketch").alias("sketch"))
+    rows = saved(sets.join(sketches, "doc"), "open-groups")
+    return saved(meeting_in_parts(rows, "gid", "doc").groupBy("gid", "i", "j")
+                 .applyInArrow(_possible, "a long, b long").distinct(), "possible-pairs")
 
 
 def near_duplicate_job(spark: SparkSession, base: str) -> DataFrame:
