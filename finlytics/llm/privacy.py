@@ -73,7 +73,7 @@ def _valid(kind: str, value: Column) -> Column:
     if kind == "phone":
         return F.length(digits(value)).between(8, 15)
     if kind == "card":
-        return F.luhn_check(digits(value))
+        return F.call_function("luhn_check", digits(value))
     return F.lit(True)
 
 
@@ -150,8 +150,10 @@ def sanitised(docs: DataFrame) -> DataFrame:
     overlap, the first one decides.
     """
     found = personal_data(docs)
-    labels = [F.transform(kind, lambda x, k=kind: F.struct(x["start"], x["end"], F.lit(f"<{k}>").alias("label")))
-              for kind in PATTERNS]
+
+    def labelled(kind: str) -> Column:
+        return F.transform(kind, lambda x: F.struct(x["start"], x["end"], F.lit(f"<{kind}>").alias("label")))
+
     terms = F.transform(TERM, lambda x: F.struct(x["start"], x["end"], F.when(
         F.array_contains("always", x["value"]), "").otherwise(f"<{TERM}>").alias("label")))
     text = F.col("text")
@@ -164,7 +166,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
                         F.when(ahead, F.concat(state["out"], before, span["label"]))
                         .otherwise(state["out"]).alias("out"))
 
-    clean = F.aggregate(F.array_sort(F.concat(*labels, terms)), start, step, lambda s: F.concat(
+    clean = F.aggregate(F.array_sort(F.concat(*map(labelled, PATTERNS), terms)), start, step, lambda s: F.concat(
         s["out"], F.substring(text, s["at"] + 1, F.length(text))))
     return found.select("doc_id", clean.alias("text"))
 
@@ -173,9 +175,11 @@ def personal_data_job(spark: SparkSession, base: str) -> DataFrame:
     """Number and places of personal data in every document."""
     found = personal_data(table(spark, base, "documents", "doc_id", "text"))
 
+    def listed(kind: str) -> Column:
+        return F.transform(kind, lambda x: F.concat_ws(":", F.lit(kind), x["start"], x["end"]))
+
     def places(*kinds: str) -> Column:
-        listed = [F.transform(k, lambda x, k=k: F.concat_ws(":", F.lit(k), x["start"], x["end"])) for k in kinds]
-        return F.array_join(F.concat(*listed), ",")
+        return F.array_join(F.concat(*map(listed, kinds)), ",")
 
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in PATTERNS],
                         F.sha2(places(*PATTERNS), 256).alias("base_sha256"),
