@@ -14,10 +14,11 @@ of their set bits' codes.
    documents of a slice share is sent on once, with the documents that share it beside it.
 3. Each document is compared with the smallest one that it meets most often, which settles
    copies and most near copies, and connected components are formed.
-4. Only where documents that meet are still in different components, all their pairs count,
-   one for each distinct set. The Hamming distance of short sketches rules out most of them,
-   and the rest are compared. No link between different texts is lost that way, and a large
-   group of copies never becomes pairs.
+4. Where documents that meet are still in different components, short sketches tell how near
+   they can be. Each document is compared with the nearest one, and components are formed anew.
+5. Of the documents that meet and are still apart, all pairs count, one for each distinct set.
+   The Hamming distance of the short sketches rules out most of them, and the rest are compared.
+   No link between different texts is lost that way, and a group of copies never becomes pairs.
 
 Null, empty and blank texts have no shingles and link with nothing. Rows without a doc_id are
 returned unlinked. Rows that repeat a doc_id share its component.
@@ -43,6 +44,10 @@ BUCKET_DOCS = 4000
 GATHERED = 1 << 20
 #: Documents of one slice with the same key from which on only the first travels with the key.
 HOT = 50
+#: Rows of small groups that are compared in one call.
+GROUP_ROWS = 20_000
+#: From how many rows on, and up to how many documents, overlapping groups are compared as one.
+OVERLAP_ROWS, OVERLAP_DOCS = 2000, 8192
 NO_ID = np.iinfo(np.int64).min
 LOW = np.uint64((1 << 40) - 1)
 MEMBER = np.dtype([("gid", "<i8"), ("doc", "<i8"), ("lead", "<i8"), ("size", "<i8"), ("same", "<i8")])
@@ -67,17 +72,12 @@ def part_keys(codes: np.ndarray) -> np.ndarray:
 
 
 def short_sketch(codes: np.ndarray) -> bytes:
-    """Parity sketch with about a bit for each shingle; halves of a sketch can be XORed."""
+    """Parity sketch with a bit or more for each shingle; its halves can be XORed."""
     length = max(64, 1 << len(codes).bit_length())
     flips = np.bincount((codes & np.uint64(length - 1)).astype(np.int64), minlength=length)
     return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
-def folded(sketch: bytes, length: int) -> np.ndarray:
-    """The sketch brought down to ``length`` bytes."""
-    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, length // 8), axis=0)
-
-
 class _Gathered:
     """Keys of some documents, to be sent on by bucket."""
 
@@ -223,50 +223,123 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                   "met-texts")
     often = (groups.where("doc <> lead").groupBy("doc", "lead").agg(F.count("*").alias("n"))
              .groupBy("doc").agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("b")))
-    links = saved(similar_pairs(often.select(F.col("doc").alias("a"), "b"), texts), "first-links")
-    first = connected_components(links)
-    links = links.union(similar_pairs(_unsettled(met, first), texts))
-    found = connected_components(links).withColumnRenamed("node", "doc")
+    links = saved(similar_pairs(often.select(F.col("doc").alias("a"), "b"), texts), "links-to-leads")
+    near = _apart(met, connected_components(links), _nearest)
+    near = (near.select("a", "b", "share").union(near.select("b", "a", "share"))
+            .groupBy("a").agg(F.min_by("b", F.struct("share", "b")).alias("b")))
+    links = saved(links.union(similar_pairs(near, texts)), "links-to-nearest")
+    rest = _apart(met, connected_components(links), _possible).select("a", "b").distinct()
+    found = connected_components(links.union(similar_pairs(rest, texts))).withColumnRenamed("node", "doc")
     return (met.where("gid is null").join(found, "doc", "left")
             .select(F.when(F.col("doc") != int(NO_ID), F.col("doc")).alias("doc_id"),
                     F.col("size").alias("n_shingles"),
                     F.when(F.col("doc") != int(NO_ID), F.coalesce("component", "doc")).alias("component_id")))
 
 
+def _pairs(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows within groups, given where each row's group ends.
+
+    Each row is paired with the next one of its group, then with the one after that, and so on.
+    """
+    left, step = np.arange(len(ends)), 1
+    while len(left := left[left + step < ends[left]]):
+        yield left, left + step
+        step += 1
+
+
+def _pairs_once(doc: np.ndarray, starts: np.ndarray, part: np.ndarray, split: np.ndarray) -> Iterator:
+    """The same for groups that overlap much: every pair of documents once, by a table of all."""
+    _, rows, number = np.unique(doc, return_index=True, return_inverse=True)
+    met = np.zeros((len(rows), len(rows)), bool)
+    for a, b in zip(starts, np.append(starts[1:], len(doc))):
+        members, first = number[a:b], part[a:b] == part[a]
+        if split[a]:
+            met[np.ix_(members[first], members[~first])] = True
+        else:
+            met[np.ix_(members, members)] = True
+    met |= met.T
+    for k in range(0, len(rows), 256):
+        left, other = np.nonzero(met[k:k + 256])
+        above = other > left + k
+        yield rows[left[above] + k], rows[other[above]]
+
+
 def _possible(rows: pa.Table) -> pa.Table:
-    """Pairs of one group in different components that sizes and short sketches allow."""
-    doc, size, component, part = (rows[c].to_numpy() for c in ("doc", "size", "component", "part"))
+    """Pairs of the same group in different components that sizes and short sketches allow.
+
+    With each pair goes the distance of the sketches, as a share of both sizes together.
+    """
+    rows = rows.sort_by([(c, "ascending") for c in ("home", "gid", "i", "j")])
+    home, gid, i, j, doc, size, component, part = (
+        rows[c].to_numpy() for c in ("home", "gid", "i", "j", "doc", "size", "component", "part"))
+    new_home = np.append(True, home[1:] != home[:-1])
+    new_group = new_home | np.append(True, (gid[1:] != gid[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]))
+    homes, groups = (np.append(np.flatnonzero(x), len(doc)) for x in (new_home, new_group))
     sketches = rows["sketch"].to_pylist()
-    length = min(map(len, sketches))
-    sketches = np.stack([folded(x, length) for x in sketches])
-    pairs = []
-    for k in range(len(doc) - 1):
-        rest = slice(k + 1, None)
-        low, high = np.minimum(size[k], size[rest]), np.maximum(size[k], size[rest])
-        fits = (component[rest] != component[k]) & (4 * low >= 3 * high)
-        if rows["i"][0].as_py() != rows["j"][0].as_py():
-            fits &= part[rest] != part[k]
-        some = np.flatnonzero(fits)
-        distance = np.bitwise_count(sketches[k + 1 + some] ^ sketches[k]).sum(axis=1, dtype=np.int64)
-        some = some[7 * distance <= size[k] + size[k + 1 + some]]
-        pairs.append(np.stack([np.full(len(some), doc[k]), doc[k + 1 + some]]))
-    a, b = np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1)
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-
-def _unsettled(met: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of documents that meet, may be similar and lie in different components."""
+    lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+    bits, place = {}, {}
+    for length in np.unique(lengths):
+        # Sizes that may be similar have sketches of equal length, or one is twice the other.
+        members = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        place[length] = np.zeros(len(lengths), np.int64)
+        place[length][members] = np.arange(len(members))
+        bits[length] = np.stack([np.bitwise_xor.reduce(
+            np.frombuffer(sketches[k], np.uint64).reshape(-1, length // 8), axis=0) for k in members])
+    pairs, shares = [np.zeros((2, 0), np.int64)], [np.zeros(0)]
+
+    def judge(first: int, candidates: Iterator) -> None:
+        for a, b in candidates:
+            a, b = a + first, b + first
+            low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+            fits = ((component[a] != component[b]) & (4 * low >= 3 * high)
+                    & ((i[a] == j[a]) | (part[a] != part[b])))
+            a, b = a[fits], b[fits]
+            common, distance = np.minimum(lengths[a], lengths[b]), np.zeros(len(a), np.int64)
+            for length in np.unique(common):
+                these = common == length
+                x, y = (bits[length][place[length][k[these]]] for k in (a, b))
+                distance[these] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            near = 7 * distance <= size[a] + size[b]
+            pairs.append(np.stack([doc[a[near]], doc[b[near]]]))
+            shares.append(distance[near] / (size[a[near]] + size[b[near]]))
+
+    for a, b in zip(homes[:-1], homes[1:]):
+        inside = groups[np.searchsorted(groups, a):np.searchsorted(groups, b) + 1] - a
+        if b - a >= OVERLAP_ROWS and len(np.unique(doc[a:b])) <= OVERLAP_DOCS:
+            judge(a, _pairs_once(doc[a:b], inside[:-1], part[a:b], (i != j)[a:b]))
+        else:
+            judge(a, _pairs(np.repeat(inside[1:], np.diff(inside))))
+    (a, b), once = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1, return_index=True)
+    return pa.table({"a": a, "b": b, "share": np.concatenate(shares)[once]})
+
+
+def _nearest(rows: pa.Table) -> pa.Table:
+    """Of the possible pairs, the nearest one of each document."""
+    pairs = _possible(rows)
+    a, b, share = (pairs[c].to_numpy() for c in pairs.column_names)
+    order = np.lexsort((np.append(b, a), np.append(share, share)))
+    _, first = np.unique(np.append(a, b)[order], return_index=True)
+    return pairs.take(pa.array(np.unique(order[first] % max(len(a), 1))))
+
+
+def _apart(met: DataFrame, components: DataFrame, choose) -> DataFrame:
+    """Pairs that ``choose`` takes from the documents that meet and are in different components."""
     placed = (met.where("gid is not null").select("gid", "doc", "size", "same")
               .join(components.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
-    open_groups = (placed.groupBy("gid").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                   .where("x <> y").select("gid"))
-    sets = (placed.join(open_groups, "gid").groupBy("gid", "component", "size", "same")
+    open_groups = (placed.groupBy("gid").agg(F.min_by("component", "doc").alias("home"),
+                                             F.min("component").alias("x"), F.max("component").alias("y"))
+                   .where("x <> y").select("gid", "home"))
+    # Groups whose smallest documents are in one component go to the same task, for they often
+    # hold the same pairs.
+    sets = (placed.join(open_groups, "gid").groupBy("home", "gid", "component", "size", "same")
             .agg(F.min("doc").alias("doc")))
     sketches = met.where("gid is null").groupBy("doc").agg(F.first("sketch").alias("sketch"))
     rows = saved(sets.join(sketches, "doc"), "open-groups")
-    return saved(meeting_in_parts(rows, "gid", "doc").groupBy("gid", "i", "j")
-                 .applyInArrow(_possible, "a long, b long").distinct(), "possible-pairs")
+    tasks = F.lit(max(1, rows.count() // GROUP_ROWS))
+    return saved(meeting_in_parts(rows, "gid", "doc")
+                 .groupBy(F.pmod(F.xxhash64("home", "i", "j"), tasks).alias("task"))
+                 .applyInArrow(choose, "a long, b long, share double"), "possible-pairs")
 
 
 def near_duplicate_job(spark: SparkSession, base: str) -> DataFrame:
