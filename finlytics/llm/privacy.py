@@ -101,16 +101,18 @@ def revealing_terms(found: DataFrame) -> DataFrame:
     """
     value = F.explode(F.concat(*[F.transform(kind, lambda x: x["value"]) for kind in PATTERNS]))
     some = " or ".join(f"size({kind}) > 0" for kind in PATTERNS)
-    near = (found.where(some).select("doc_id", "text", value.alias("value")).distinct()
-            .select("doc_id", "value", F.explode(F.split("text", "\n")).alias("line"))
-            .where(F.contains("line", "value")))
+    near = saved(found.where(some).select("doc_id", "text", value.alias("value")).distinct()
+                 .select("doc_id", "value", F.explode(F.split("text", "\n")).alias("line"))
+                 .where(F.contains("line", "value")), "value-lines")
     words = F.explode(F.array_distinct(F.split(F.replace("line", "value", F.lit(" ")), WORD)))
-    pairs = (near.select("doc_id", "value", F.xxhash64("line").alias("line"), words.alias("term"))
-             .where(F.length("term") >= LEAST_LETTERS)
-             .groupBy("value", "term").agg(F.countDistinct("line").alias("lines"),
-                                           F.countDistinct("doc_id").alias("both"))
-             .where(F.col("lines") >= SUPPORT))
-    pairs = saved(pairs, "value-terms")
+    beside = (near.select("doc_id", "value", F.xxhash64("line").alias("line"), words.alias("term"))
+              .where(F.length("term") >= LEAST_LETTERS))
+    docs = F.countDistinct("doc_id")
+    # A word beside many values is certain of none, whatever its count elsewhere.
+    pairs = saved(beside.groupBy("value", "term").agg(F.countDistinct("line").alias("lines"), docs.alias("both"))
+                  .where(F.col("lines") >= SUPPORT)
+                  .join(beside.groupBy("term").agg(docs.alias("beside_any")), "term")
+                  .where(F.col("both") >= CERTAIN * F.col("beside_any")), "value-terms")
     values = near.groupBy("value").agg(F.countDistinct("doc_id").alias("with_value"))
     terms = (words_of(found).join(pairs.select("term").distinct(), "term", "left_semi")
              .groupBy("term").agg(F.count("*").alias("with_term")))
