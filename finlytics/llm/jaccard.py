@@ -45,7 +45,7 @@ GATHERED = 1 << 20
 #: Documents of one slice with the same key from which on only the first travels with the key.
 HOT = 50
 #: Rows of small groups that are compared in one call.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 100_000
 #: From how many rows on, and up to how many documents, overlapping groups are compared as one.
 OVERLAP_ROWS, OVERLAP_DOCS = 2000, 8192
 NO_ID = np.iinfo(np.int64).min
@@ -72,8 +72,8 @@ def part_keys(codes: np.ndarray) -> np.ndarray:
 
 
 def short_sketch(codes: np.ndarray) -> bytes:
-    """Parity sketch with a bit or more for each shingle; its halves can be XORed."""
-    length = max(64, 1 << len(codes).bit_length())
+    """Parity sketch with two bits or more for each shingle; its halves can be XORed."""
+    length = max(64, 2 << len(codes).bit_length())
     flips = np.bincount((codes & np.uint64(length - 1)).astype(np.int64), minlength=length)
     return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").tobytes()
 
