@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # dd-MM-yyyy HH:mm with exactly two-digit day, month, hour and minute and a four-digit year.
-DAY_FIRST_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+# The end is \z, as $ would let a final newline pass.
+DAY_FIRST_PATTERN = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def parse_day_first(text: Column) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +21,30 @@ def hash_split(key: str | Column, train_share: float = TRAIN_SHARE, seed: int =
     return F.pmod(F.xxhash64(F.lit(seed), key_col), F.lit(10000)) < F.lit(int(train_share * 10000))
 
 
-def feature_stages(numeric: Sequence[str], categories: Sequence[str],
+def feature_stages(train: DataFrame, numeric: Sequence[str], categories: Sequence[str],
                    output: str = "features") -> list:
-    """Index categories (most frequent first, ties by value), one-hot them with the last
-    category dropped, and assemble numerics then one-hot slots into ``output``.
+    """Index categories (most frequent first, ties by value), one-hot them with the least
+    frequent one as the base, and assemble numerics then one-hot slots into ``output``.
 
-    Unseen or NULL categories map to an extra slot ("keep") so scoring never fails; callers
-    decide whether such rows are scored.
+    A category of k values in ``train`` gets k - 1 slots. Values not seen there and NULL are
+    encoded like the base, so scoring never fails; callers decide whether such rows are scored.
     """
-    idx = [f"{c}_index" for c in categories]
-    vec = [f"{c}_vec" for c in categories]
-    indexer = StringIndexer(inputCols=list(categories), outputCols=idx, handleInvalid="keep",
-                            stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=list(numeric) + vec, outputCol=output,
+    indexer = StringIndexer(inputCols=list(categories), outputCols=[f"{c}_index" for c in categories],
+                            handleInvalid="keep", stringOrderType="frequencyDesc").fit(train)
+    levels = ", ".join(f"least({c}_index, {len(labels) - 1}.0D) AS {c}_level"
+                       for c, labels in zip(categories, indexer.labelsArray))
+    encoder = OneHotEncoder(inputCols=[f"{c}_level" for c in categories],
+                            outputCols=[f"{c}_vec" for c in categories], dropLast=True)
+    assembler = VectorAssembler(inputCols=[*numeric, *encoder.getOutputCols()], outputCol=output,
                                 handleInvalid="keep")
-    return [indexer, encoder, assembler]
+    return [indexer, SQLTransformer(statement=f"SELECT *, {levels} FROM __THIS__"), encoder, assembler]
+
+
+def feature_slots(model: PipelineModel, numeric: Sequence[str]) -> list[tuple[str, str | None]]:
+    """Source column and category value (None for numerics) of each slot of the features."""
+    indexer = model.stages[0]
+    return [(c, None) for c in numeric] + [
+        (c, value) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray) for value in labels[:-1]]
 
 
 def fit_logistic(train: DataFrame, stages: list, label: str, max_iter: int = 20) -> PipelineModel:
@@ -47,38 +55,17 @@ def fit_logistic(train: DataFrame, stages: list, label: str, max_iter: int = 20)
 
 def fit_forest(train: DataFrame, stages: list, label: str, trees: int = 50, depth: int = 8,
                seed: int = 42) -> PipelineModel:
-    """Random forest (Gini impurity) on the feature stages."""
-    rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees,
-                                maxDepth=depth, seed=seed, impurity="gini")
+    """Random forest (Gini impurity) on the feature stages.
+
+    Each split looks at a third of the features, and leaves hold 20 rows at least; both did
+    best in cross-validation on training loans.
+    """
+    rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
+                                seed=seed, impurity="gini", featureSubsetStrategy="onethird",
+                                minInstancesPerNode=20)
     return Pipeline(stages=stages + [rf]).fit(train)
 
 
 def positive_probability(col: str = "probability") -> Column:
     """Probability of class 1 from an MLlib probability vector."""
     return vector_to_array(F.col(col))[1]
-
-
-def slot_names(scored: DataFrame, features: str = "features") -> list[str]:
-    """Names of the assembled vector's slots from its ML attribute metadata, in slot order.
-
-    One-hot slots are named ``<category column>_vec_<value>`` by the encoder.
-    """
-    meta = scored.schema[features].metadata.get("ml_attr", {})
-    attrs = meta.get("attrs", {})
-    named = [(a["idx"], a["name"]) for group in attrs.values() for a in group]
-    size = meta.get("num_attrs", len(named))
-    names = [f"slot_{i}" for i in range(size)]
-    for i, name in named:
-        names[i] = name
-    return names
-
-
-def source_of_slot(slot: str, numeric: Sequence[str], categories: Sequence[str]) -> tuple[str, str | None]:
-    """Map a slot name back to (source column, category value or None)."""
-    if slot in numeric:
-        return slot, None
-    for c in categories:
-        prefix = f"{c}_vec_"
-        if slot.startswith(prefix):
-            return c, slot[len(prefix):]
-    return slot, None

@@ -81,12 +81,14 @@ def with_prefix_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.drop(*helper)
 
 
-def with_trailing_counts(df: DataFrame, keys: Sequence[str], seconds: str,
+def with_trailing_counts(df: DataFrame, keys: Sequence[str], seconds: str, order: Sequence[str],
                          windows: dict[str, int], bucket_seconds: int = 86400) -> DataFrame:
-    """Add, per row, the number of other rows of the same key within the trailing windows.
+    """Add, per row, the number of earlier rows of the same key within the trailing windows.
 
     ``windows`` maps output names to lengths in seconds (each at most ``bucket_seconds``); a
-    row counts the rows whose ``seconds`` lie in [own - length, own], itself excluded. Each
+    row counts the rows whose ``seconds`` lie in [own - length, own] and that come before it in
+    ``order``, a total order within a key. Of two rows in the same second, only the later one
+    counts the other. Each
     bucket also receives copies of the previous calendar bucket's rows from its last
     ``max(windows)`` seconds, as context that is counted but not output.
     """
@@ -100,8 +102,10 @@ def with_trailing_counts(df: DataFrame, keys: Sequence[str], seconds: str,
             .filter(sec >= F.col("_bkt") * bucket_seconds - reach)
             .withColumn("_ctx", F.lit(True)))
     both = own.unionByName(halo)
-    out = both
+    # Rows of the same second that do not come before the row, itself included.
+    same = Window.partitionBy(*keys, "_bkt", sec).orderBy(*[F.desc(c) for c in order])
+    out = both.withColumn("_rest", F.row_number().over(same))
     for name, length in windows.items():
         w = Window.partitionBy(*keys, "_bkt").orderBy(sec).rangeBetween(-length, 0)
-        out = out.withColumn(name, (F.count(F.lit(1)).over(w) - 1).cast("long"))
-    return out.filter(~F.col("_ctx")).drop("_bkt", "_ctx")
+        out = out.withColumn(name, (F.count(F.lit(1)).over(w) - F.col("_rest")).cast("long"))
+    return out.filter(~F.col("_ctx")).drop("_bkt", "_ctx", "_rest")

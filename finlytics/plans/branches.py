@@ -16,7 +16,7 @@ from finlytics.functions.money import as_decimal, exact_sum, mean_half_up, round
 from finlytics.functions.rules import first_match
 from finlytics.operators.profile import null_counts
 from finlytics.operators.ranking import dedupe_on_key, top_k
-from finlytics.operators.stats import zscores
+from finlytics.operators.stats import zscores, zscores_of_few
 from finlytics.plans.sqltext import dmean, dquot, dsum
 from finlytics.sources.tables import read_source
 
@@ -94,11 +94,10 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 def branch_zscores(lines: DataFrame) -> DataFrame:
     """Branch KPIs plus z-scores of the rounded total profit and mean satisfaction.
 
-    The moments are a one-row aggregate over the KPI rows joined back by broadcast, so KPIs,
-    moments and grades come from the same plan (the KPI exchange is reused, one read).
+    KPIs, moments and grades come from one read of the lines, so that they always agree.
     """
-    return zscores(_kpis_by(lines, "Branch_Name"),
-                   {"Total_Profit": "Profit_ZScore", "Avg_Satisfaction": "Satisfaction_ZScore"})
+    return zscores_of_few(_kpis_by(lines, "Branch_Name"),
+                          {"Total_Profit": "Profit_ZScore", "Avg_Satisfaction": "Satisfaction_ZScore"})
 
 
 def _underperforming():

@@ -7,6 +7,7 @@ keys (status, region) are grouped exactly as stored, so variant spellings stay a
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,17 +264,16 @@ def screening_report_job(spark: SparkSession, base: str, table: str = SUMMARY_TA
 
 
 def upsert_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Merge all claims into a claims table keyed by Claim_ID, twice; the second is a no-op."""
-    target = target or area(spark, "tables", "claims_merged", "run-" + _run_tag(spark))
+    """Merge all claims into a claims table keyed by Claim_ID, twice; the second is a no-op.
+
+    Without a ``target``, each call starts an empty table of its own.
+    """
+    target = target or area(spark, "tables", "claims_merged", uuid.uuid4().hex)
     batch = _claims(spark, base)
     merge_by_key(spark, batch, target, "Claim_ID")
     return merge_by_key(spark, batch, target, "Claim_ID")
 
 
-def _run_tag(spark: SparkSession) -> str:
-    return f"{spark.sparkContext.applicationId}-{id(spark)}"
-
-
 # --- DuckDB statements of the same results --------------------------------------------------
 
 STATUS_COUNTS_SQL = "SELECT Claim_Status, count(*) AS Claim_Count FROM insurance_claims GROUP BY 1"

@@ -14,13 +14,12 @@ from finlytics.operators.ranking import dedupe_on_key
 from finlytics.plans.sqltext import dparse
 from finlytics.sources.catalog import publish
 from finlytics.sources.tables import (
-    CUSTOMER_TRANSACTIONS,
     SOURCE_SCHEMAS,
     check_schema,
     read_source,
     source_path,
 )
-from finlytics.workspace import area, source_tag
+from finlytics.workspace import area, checkpointed, source_tag
 
 CURATED_COLUMNS = ["transaction_id", "customer_id", "txn_time", "amount", "merchant_category",
                    "channel", "branch_id", "is_international"]
@@ -37,7 +36,8 @@ def split_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("amount").isNull() & F.col("txn_time").isNull(), "missing_amount;bad_timestamp")
               .when(F.col("amount").isNull(), "missing_amount")
               .when(F.col("txn_time").isNull(), "bad_timestamp"))
-    tagged = uniq.withColumn("reason", reason)
+    # Saved once: the curated table and the quarantine are both written from it.
+    tagged = checkpointed(uniq.withColumn("reason", reason))
     good = tagged.filter(F.col("reason").isNull()).select(*CURATED_COLUMNS)
     bad = tagged.filter(F.col("reason").isNotNull()).drop("txn_time")
     return good, bad
@@ -48,11 +48,12 @@ def customer_transactions_job(spark: SparkSession, base: str, out: str | None =
 
     The curated table is partitioned by transaction month so later reports prune by time.
     """
-    raw = check_schema(spark.read.schema(CUSTOMER_TRANSACTIONS).parquet(
-        source_path(base, "customer_transactions")), "customer_transactions")
+    raw = check_schema(read_source(spark, base, "customer_transactions"), "customer_transactions")
     good, bad = split_transactions(raw)
-    root = out or area(spark, "tables", source_tag(source_path(base, "customer_transactions")))
-    (good.withColumn("txn_month", utc_month_text(F.col("txn_time")))
+    root = out or area(spark, "tables", source_tag(spark, source_path(base, "customer_transactions")))
+    # Rows of a month are brought together first, so that few files are written for each; a
+    # month with many rows is split over several tasks.
+    (good.withColumn("txn_month", utc_month_text(F.col("txn_time"))).hint("rebalance", "txn_month")
      .write.mode("overwrite").partitionBy("txn_month").parquet(f"{root}/curated_transactions"))
     bad.write.mode("overwrite").parquet(f"{root}/quarantined_transactions")
     return spark.read.parquet(f"{root}/curated_transactions").select(*CURATED_COLUMNS)
@@ -67,7 +68,7 @@ def load_source_tables_job(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for name in SOURCE_SCHEMAS:
         df = check_schema(read_source(spark, base, name), name)
-        stored = publish(df, name, area(spark, "tables", "sources", source_tag(base), name))
+        stored = publish(df, name, area(spark, "tables", "sources", source_tag(spark, base), name))
         parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",
             F.lit(len(stored.columns)).cast("int").alias("column_count")))

@@ -93,7 +93,7 @@ def clean_applications(loans: DataFrame) -> DataFrame:
     """
     kept = loans.filter(F.col("loan_id").isNotNull() & F.col(LABEL).isNotNull())
     fill_cols = [c for c in NUMERIC_FEATURES]
-    stacked = kept.select(F.inline(F.array(*[
+    stacked = loans.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in fill_cols])))
     medians = exact_quantiles(stacked, "value", [0.5], by=["column_name"], names=["median"])
@@ -196,6 +196,7 @@ def score_confusion_job(spark, base):
 
 # --- DuckDB statements of the same results --------------------------------------------------
 
+STATUS_COUNTS_SQL = 'SELECT loan_status, count(*) AS "Total Loans" FROM loan_applications GROUP BY 1'
 STATUS_AVERAGES_SQL = """
 SELECT loan_status, avg(loan_amount) AS Avg_Loan_Amount, avg(annual_income) AS Avg_Income,
        avg(credit_score) AS Avg_Credit_Score FROM loan_applications GROUP BY 1

@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -26,16 +26,15 @@ from finlytics.operators.ml import (
     fit_forest,
     fit_logistic,
     hash_split,
+    feature_slots,
     positive_probability,
-    slot_names,
-    source_of_slot,
 )
 from finlytics.operators.ranking import dedupe_on_key
 from finlytics.operators.sequence import with_prefix_totals, with_previous, with_trailing_counts
 from finlytics.operators.stats import top_share_threshold
 from finlytics.plans.loans import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 from finlytics.sources.tables import read_source, source_path
-from finlytics.workspace import area, checkpointed, source_tag
+from finlytics.workspace import area, checkpointed, path_exists, source_tag
 
 LOAN_TABLE = "loan_applications"
 MODEL_NAMES = {"logistic_regression": "loan_lr", "random_forest": "loan_rf"}
@@ -68,21 +67,20 @@ class LoanModels:
         usable = usable_loans(loans)
         self.train = usable.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
         self.test = usable.filter(F.col("split") == "test")
+        self.stages = feature_stages(self.train, NUMERIC_FEATURES, CATEGORY_FEATURES)
         self._lr: PipelineModel | None = None
         self._rf: PipelineModel | None = None
 
     @property
     def lr(self) -> PipelineModel:
         if self._lr is None:
-            self._lr = fit_logistic(self.train, feature_stages(NUMERIC_FEATURES, CATEGORY_FEATURES),
-                                    LABEL)
+            self._lr = fit_logistic(self.train, self.stages, LABEL)
         return self._lr
 
     @property
     def rf(self) -> PipelineModel:
         if self._rf is None:
-            self._rf = fit_forest(self.train, feature_stages(NUMERIC_FEATURES, CATEGORY_FEATURES),
-                                  LABEL)
+            self._rf = fit_forest(self.train, self.stages, LABEL)
         return self._rf
 
     def predictions(self, model: PipelineModel) -> DataFrame:
@@ -95,7 +93,7 @@ class LoanModels:
 
 
 def _model_dir(spark: SparkSession, base: str, name: str) -> str:
-    return area(spark, "models", source_tag(source_path(base, LOAN_TABLE)), name)
+    return area(spark, "models", source_tag(spark, source_path(base, LOAN_TABLE)), name)
 
 
 def default_modeling(spark: SparkSession, base: str) -> DataFrame:
@@ -140,11 +138,9 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """Forest importances summed per source column over its encoded slots, largest first."""
     models = LoanModels(read_source(spark, base, LOAN_TABLE))
     forest = models.rf.stages[-1]
-    names = slot_names(models.rf.transform(models.test.limit(1)))
     totals: dict[str, float] = {c: 0.0 for c in NUMERIC_FEATURES + CATEGORY_FEATURES}
-    for i, value in enumerate(forest.featureImportances.toArray()):
-        source, _ = source_of_slot(names[i], NUMERIC_FEATURES, CATEGORY_FEATURES)
-        totals[source] = totals.get(source, 0.0) + float(value)
+    for (source, _), value in zip(feature_slots(models.rf, NUMERIC_FEATURES), forest.featureImportances.toArray()):
+        totals[source] += float(value)
     models.release()
     rows = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))
     return spark.createDataFrame(rows, "Feature string, Importance double")
@@ -155,14 +151,12 @@ def lr_drivers(spark: SparkSession, base: str) -> DataFrame:
     models = LoanModels(read_source(spark, base, LOAN_TABLE))
     lr = models.lr.stages[-1]
     assembled = models.lr.transform(models.train)
-    names = slot_names(assembled)
-    size = len(names)
+    slots = feature_slots(models.lr, NUMERIC_FEATURES)
     arr = vector_to_array(F.col("features"))
-    stds = assembled.agg(*[F.stddev_samp(arr[i]).alias(f"s{i}") for i in range(size)]).first()
+    stds = assembled.agg(*[F.stddev_samp(arr[i]).alias(f"s{i}") for i in range(len(slots))]).first()
     models.release()
     rows = []
-    for i, coef in enumerate(lr.coefficients.toArray()):
-        source, value = source_of_slot(names[i], NUMERIC_FEATURES, CATEGORY_FEATURES)
+    for i, ((source, value), coef) in enumerate(zip(slots, lr.coefficients.toArray())):
         label = source if value is None else f"{source}={value}"
         sd = stds[f"s{i}"]
         rows.append((label, float(coef), None if sd is None else float(coef) * float(sd)))
@@ -178,11 +172,9 @@ def model_scoring(spark: SparkSession, base: str, out: str | None = None) -> Dat
     loaded, not refitted; if none was saved for this source yet, the modeling job runs first.
     """
     path = _model_dir(spark, base, MODEL_NAMES["logistic_regression"])
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, path):
         default_modeling(spark, base)
-        model = PipelineModel.load(path)
+    model = PipelineModel.load(path)
     indexer = model.stages[0]
     loans = read_source(spark, base, LOAN_TABLE)
     known = F.lit(True)
@@ -196,7 +188,7 @@ def model_scoring(spark: SparkSession, base: str, out: str | None = None) -> Dat
     prob = F.when(F.col("_usable"), positive_probability())
     result = scored.select("loan_id", prob.alias("default_probability"),
                            F.when(F.col("_usable"), (prob > 0.5).cast("int")).alias("prediction"))
-    out = out or area(spark, "tables", "loan_default_scores", source_tag(source_path(base, LOAN_TABLE)))
+    out = out or area(spark, "tables", "loan_default_scores", source_tag(spark, source_path(base, LOAN_TABLE)))
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -230,7 +222,7 @@ def payment_features(payments: DataFrame, bucket_seconds: int = 86400) -> DataFr
         {"_sum_lat": F.col("latitude"), "_sum_lon": F.col("longitude"),
          "_n_pos": F.when(F.col("latitude").isNotNull(), F.lit(1))},
         secs, bucket_seconds, count_name="_prior"))
-    hist = with_trailing_counts(hist, ["card_id"], "_secs",
+    hist = with_trailing_counts(hist, ["card_id"], "_secs", order,
                                 {"recent_10min": 600, "recent_60min": 3600}, bucket_seconds)
     gap_min = (secs - F.col("prev__secs")) / 60.0
     dist_prev = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"),
@@ -265,13 +257,13 @@ def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=FRAUD_FEATURES + ["merchant_vec"], outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=42)
     model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train)
-    model.write().overwrite().save(area(spark, "models", source_tag(source_path(base, "card_payments")),
+    model.write().overwrite().save(area(spark, "models", source_tag(spark, source_path(base, "card_payments")),
                                         "card_fraud_gbt"))
     scored = model.transform(feats.filter(~F.col("_train")))
     prob = positive_probability()
     result = scored.select("payment_id", "is_fraud", prob.alias("fraud_probability"),
                            (prob > 0.5).cast("int").alias("prediction"))
-    out = area(spark, "tables", "card_fraud_scores", source_tag(source_path(base, "card_payments")))
+    out = area(spark, "tables", "card_fraud_scores", source_tag(spark, source_path(base, "card_payments")))
     result.write.mode("overwrite").parquet(out)
     feats.unpersist()
     return spark.read.parquet(out)
@@ -295,10 +287,10 @@ def anomaly_scores(spark: SparkSession, base: str, k: int = 8, top_share: float
     x = vector_to_array(F.col("features"))
     dists = [F.sqrt(sum((x[j] - F.lit(float(c[j]))) ** 2 for j in range(len(c)))) for c in centres]
     scored = model.transform(feats).select("payment_id", F.least(*dists).alias("anomaly_score"))
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = top_share_threshold(scored, "anomaly_score", top_share).withColumn("_k", F.lit(0))
-    joined = scored.withColumn("_k", F.lit(0)).join(F.broadcast(cut.select("_k", "threshold")), "_k")
-    return joined.select("payment_id", "anomaly_score",
+    # Saved once: the threshold and the flags read the same scores.
+    scored = checkpointed(scored)
+    cut = top_share_threshold(scored, "anomaly_score", top_share).select("threshold")
+    return scored.crossJoin(F.broadcast(cut)).select("payment_id", "anomaly_score",
                          (F.col("anomaly_score") >= F.col("threshold")).cast("int").alias("is_anomaly"))
 
 
@@ -315,43 +307,33 @@ def customer_features(txns: DataFrame) -> DataFrame:
         (F.col("_intl") / F.col("_n")).alias("f_intl"))
 
 
-def customer_clusters(spark: SparkSession, base: str, k: int = 4, max_rounds: int = 50) -> DataFrame:
+def customer_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """k-means on unscaled (frequency, spend, international share), refined to a fixed point.
 
     MLlib k-means supplies the start; Lloyd rounds (assign to the nearest centre, recompute
     centres as cluster means) then run until no customer changes cluster, so every customer
-    ends nearest to its own cluster's mean. Each round is one distributed pass plus a k-row
-    aggregate; the assignment is checkpointed to keep lineage short.
+    ends nearest to its own cluster's mean. A round is one pass with an aggregate of k rows:
+    old and new centres are numbers in the expressions, and the pass counts who would move.
     """
-    feats = customer_features(read_source(spark, base, "customer_transactions"))
     cols = ["f_frequency", "f_spend", "f_intl"]
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feats = checkpointed(customer_features(read_source(spark, base, "customer_transactions")))
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats)
     model = KMeans(featuresCol="features", k=k, seed=42, maxIter=100, tol=0.0).fit(assembled)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(feats, centres, cols)
-    for _ in range(max_rounds):
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+    centres, before = [list(map(float, c)) for c in model.clusterCenters()], None
+    while True:
+        moved = F.lit(1) if before is None else (_nearest(centres, cols) != _nearest(before, cols)).cast("int")
+        means = (feats.groupBy(_nearest(centres, cols).alias("cluster"))
+                 .agg(F.sum(moved).alias("moved"), *[F.avg(c).alias(c) for c in cols]).collect())
+        if not sum(r["moved"] for r in means):
+            return feats.select("customer_id", *cols, _nearest(centres, cols).cast("int").alias("cluster"))
         by_id = {r["cluster"]: [r[c] for c in cols] for r in means}
-        centres = [by_id.get(i, centres[i]) for i in range(len(centres))]
-        nxt = checkpointed(_assign(feats, centres, cols))
-        changed = nxt.join(assigned.withColumnRenamed("cluster", "_old"), "customer_id").filter(
-            F.col("cluster") != F.col("_old")).limit(1).count()
-        assigned = nxt
-        if changed == 0:
-            break
-    feats.unpersist()
-    return assigned.select("customer_id", *cols, F.col("cluster").cast("int"))
+        before, centres = centres, [by_id.get(i, c) for i, c in enumerate(centres)]
 
 
-def _assign(feats: DataFrame, centres: list[list[float]], cols: list[str]) -> DataFrame:
-    d2 = [sum((F.col(c) - F.lit(centre[j])) ** 2 for j, c in enumerate(cols)) for centre in centres]
-    best = F.lit(0)
-    best_d = d2[0]
-    for i in range(1, len(d2)):
-        best = F.when(d2[i] < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, d2[i])
-    return feats.select("customer_id", *cols, best.alias("cluster"))
+def _nearest(centres: list[list[float]], cols: list[str]) -> Column:
+    """Number of the nearest centre, the first of equals."""
+    distances = [sum((F.col(c) - F.lit(x)) ** 2 for c, x in zip(cols, centre)) for centre in centres]
+    return F.array_position(F.array(*distances), F.least(*distances)) - 1
 
 
 # --- jobs over a source folder --------------------------------------------------------------
@@ -365,10 +347,6 @@ def feature_encoding_job(spark: SparkSession, base: str) -> DataFrame:
     return feature_encoding(read_source(spark, base, LOAN_TABLE))
 
 
-# Category tables with more rows than this are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_LEVELS = 100_000
-
-
 def category_ranks(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(feature, value, index, levels)`` for every non-NULL value of each of ``cols``.
 
@@ -391,22 +369,17 @@ def feature_encoding(loans: DataFrame) -> DataFrame:
     """Index ownership and purpose (most frequent first, ties by value; NULL stays NULL) and
     build the feature list: ten numerics, then k-1 one-hot slots per category.
 
-    The rankings come from one scan. At most ``MAX_BROADCAST_LEVELS + 1`` of their rows are
-    fetched; when they all fit, those rows are broadcast to the loans, else the rankings are
-    joined with a shuffle.
+    The rankings come from one scan and are broadcast: they have a row for each category value,
+    and so has every single row of the result, which lists a slot for each.
     """
     ranks = category_ranks(loans, CATEGORY_FEATURES)
-    head = ranks.limit(MAX_BROADCAST_LEVELS + 1).collect()
-    small = len(head) <= MAX_BROADCAST_LEVELS
-    if small:
-        ranks = loans.sparkSession.createDataFrame(head, ranks.schema)
     out = loans
     slot_lists = []
     for c in CATEGORY_FEATURES:
         table = ranks.filter(F.col("feature") == c).select(
             F.col("value").alias(c), F.col("index").alias(f"{c}_index"),
             F.col("levels").alias(f"_levels_{c}"))
-        out = out.join(F.broadcast(table) if small else table, c, "left")
+        out = out.join(F.broadcast(table), c, "left")
         n_levels = F.col(f"_levels_{c}")
         slots = F.transform(F.sequence(F.lit(0), n_levels - 2),
                             lambda i: F.when(i.cast("double") == F.col(f"{c}_index"), 1.0).otherwise(0.0))

@@ -42,6 +42,14 @@ def unique_transactions(txns: DataFrame) -> DataFrame:
     return dedupe_on_key(txns, "transaction_id")
 
 
+def timed_transactions(txns: DataFrame) -> DataFrame:
+    """One row per transaction_id, with ``txn_time`` in place of its text.
+
+    The text is parsed first, so that replays are removed from short rows of fixed width.
+    """
+    return unique_transactions(with_txn_time(txns).drop("txn_timestamp"))
+
+
 # --- profiling ------------------------------------------------------------------------------
 
 def preview_rows(txns: DataFrame, n: int = 5) -> DataFrame:
@@ -74,28 +82,15 @@ APPROX_COLUMNS = {
 }
 
 
-def approx_distinct_counts(txns: DataFrame, rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
-    """Distinct counts from HyperLogLog++ sketches, exact where the column is small.
+def approx_distinct_counts(txns: DataFrame, log2_entries: int = 15) -> DataFrame:
+    """Distinct counts from theta sketches, in one pass.
 
-    One pass builds five sketches (a few KB each, merged map-side). Columns whose estimate is
-    below ``exact_below`` are then counted exactly; such a count is cheap because map-side
-    de-duplication leaves at most a few hundred rows per task to shuffle.
+    A sketch keeps up to ``2 ** log2_entries`` hashes and is exact below that; above it the
+    standard error is under one percent. Sketches are merged map-side.
     """
-    estimate = txns.agg(*[F.approx_count_distinct(c, rsd).alias(name)
-                          for name, c in APPROX_COLUMNS.items()]).first()
-    exact = [name for name in APPROX_COLUMNS if estimate[name] < exact_below]
-    if not exact:
-        return txns.sparkSession.createDataFrame([tuple(estimate)], _approx_schema())
-    exact_row = txns.agg(*[F.count_distinct(APPROX_COLUMNS[name]).alias(name) for name in exact])
-    return exact_row.select(*[
-        (F.col(name) if name in exact else F.lit(estimate[name])).cast("long").alias(name)
-        for name in APPROX_COLUMNS
-    ])
-
-
-def _approx_schema() -> str:
-    return ", ".join(f"{name} bigint" for name in APPROX_COLUMNS)
+    return txns.agg(*[
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), log2_entries)).cast("long").alias(name)
+        for name, c in APPROX_COLUMNS.items()])
 
 
 def top_categories(txns: DataFrame, k: int = 10) -> DataFrame:
@@ -200,16 +195,16 @@ def customer_segments(txns: DataFrame) -> DataFrame:
     The tertile cuts are exact linear-interpolated quantiles over customers, computed without
     gathering all customers into one task (``exact_quantiles``).
     """
-    uniq = with_txn_time(unique_transactions(txns))
-    per_customer = uniq.groupBy("customer_id").agg(
+    uniq = timed_transactions(txns)
+    # Saved once: the latest time, the cuts and the segments all read this table.
+    per_customer = checkpointed(uniq.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("txn_count"),
         exact_sum("amount").cast("double").alias("total_spend"),
         F.max("txn_time").alias("last_txn_time"),
-    )
-    latest = uniq.agg(F.max("txn_time").alias("_latest"))
+    ))
+    latest = per_customer.agg(F.max("last_txn_time").alias("_latest"))
     cuts = exact_quantiles(per_customer, "total_spend", [1 / 3, 2 / 3], names=["_p1", "_p2"])
-    stats = latest.withColumn("_k", F.lit(0)).join(cuts.withColumn("_k", F.lit(0)), "_k")
-    joined = per_customer.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k")
+    joined = per_customer.crossJoin(F.broadcast(latest)).crossJoin(F.broadcast(cuts))
     recency = F.floor(
         (F.unix_micros("_latest") - F.unix_micros("last_txn_time")) / F.lit(86_400_000_000)
     ).cast("int")
@@ -227,7 +222,7 @@ def customer_monthly_spend(txns: DataFrame) -> DataFrame:
     The grouping runs with map-side partial aggregation, so the heavy aggregator account sends
     one partial row per task to the shuffle rather than its rows.
     """
-    uniq = with_txn_time(unique_transactions(txns)).filter(F.col("txn_time").isNotNull())
+    uniq = timed_transactions(txns).filter(F.col("txn_time").isNotNull())
     return uniq.groupBy("customer_id", utc_month_text(F.col("txn_time")).alias("month")).agg(
         F.count(F.lit(1)).alias("txn_count"), sum_half_up("amount").alias("total_spend"))
 
@@ -275,7 +270,7 @@ def channel_month_spend(txns: DataFrame) -> DataFrame:
     (channel, month, customer), so the heavy aggregator account adds a handful of rows to the
     shuffle. The monthly share runs over the aggregate (channels x months rows).
     """
-    uniq = with_txn_time(unique_transactions(txns)).filter(F.col("txn_time").isNotNull())
+    uniq = timed_transactions(txns).filter(F.col("txn_time").isNotNull())
     per = uniq.groupBy(canonical_label(F.col("channel"), CHANNELS).alias("channel"),
                        utc_month_text(F.col("txn_time")).alias("month")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.count_distinct("customer_id").alias("customers"),
@@ -320,7 +315,7 @@ def daily_rolling_spend(txns: DataFrame) -> DataFrame:
     The calendar spans the first to the last parsed day, so its length is bounded by the date
     range, not by the data volume; the rolling window runs over that small daily table.
     """
-    uniq = with_txn_time(unique_transactions(txns)).filter(F.col("txn_time").isNotNull())
+    uniq = timed_transactions(txns).filter(F.col("txn_time").isNotNull())
     daily = uniq.groupBy(utc_date(F.col("txn_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("txn_count"), exact_sum("amount").alias("_spend"))
     calendar = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(

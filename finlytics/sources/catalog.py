@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from finlytics.workspace import path_exists
+
 
 def publish(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Create or replace catalog table ``name`` with ``df`` and return the stored rows.
@@ -22,47 +24,33 @@ def publish(df: DataFrame, name: str, path: str | None = None, fmt: str = "parqu
     return spark.table(name)
 
 
+#: Folders that a merged table is spread over, and the column that names them.
+KEY_PARTITIONS = 64
+PARTITION = "key_partition"
+
+
 class DuplicateKeyInBatch(ValueError):
     """The batch given to a merge holds one key more than once."""
 
 
-def merge_by_key(
-    spark: SparkSession, batch: DataFrame, target_path: str, key: str
-) -> DataFrame:
+def merge_by_key(spark: SparkSession, batch: DataFrame, target_path: str, key: str) -> DataFrame:
     """Upsert ``batch`` into the Parquet table at ``target_path`` keyed by ``key``.
 
     Batch rows replace target rows with the same key, new keys are added, nothing is deleted.
-    A batch holding one key twice fails before anything is written. The new version is written
-    to a fresh sibling folder and the returned DataFrame reads it, so readers of the previous
-    version are never broken mid-write. Returns the merged table.
+    A batch holding one key twice fails before anything is written. The table is stored in
+    ``KEY_PARTITIONS`` folders by a hash of the key; only folders that the batch has keys for
+    are rewritten. Returns the merged table.
     """
     dupes = batch.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
     if dupes:
         raise DuplicateKeyInBatch(f"key {key}={dupes[0][key]!r} occurs more than once in the batch")
-
-    fs_path = spark._jvm.org.apache.hadoop.fs.Path(target_path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    current = _latest_version(fs, fs_path)
-    if current is None:
-        merged = batch
-        next_version = 0
-    else:
-        target = spark.read.parquet(current[1])
-        # Keep target rows whose key the batch does not carry, then add the whole batch.
-        kept = target.join(batch.select(key), on=key, how="left_anti")
-        merged = kept.unionByName(batch.select(*target.columns))
-        next_version = current[0] + 1
-    out = f"{target_path.rstrip('/')}/v={next_version:09d}"
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
-def _latest_version(fs, fs_path):
-    if not fs.exists(fs_path):
-        return None
-    versions = []
-    for status in fs.listStatus(fs_path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            versions.append((int(name[2:]), status.getPath().toString()))
-    return max(versions) if versions else None
+    placed = batch.withColumn(PARTITION, F.pmod(F.xxhash64(key), F.lit(KEY_PARTITIONS)).cast("int"))
+    touched = [row[0] for row in placed.select(PARTITION).distinct().collect()]
+    merged = placed
+    if path_exists(spark, target_path):
+        # Spark stages the new folders and swaps them in at the end, so they may be read here.
+        target = spark.read.parquet(target_path).filter(F.col(PARTITION).isin(touched))
+        merged = target.join(batch.select(key), on=key, how="left_anti").unionByName(placed)
+    (merged.repartition(PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(target_path))
+    return spark.read.parquet(target_path).select(batch.columns)

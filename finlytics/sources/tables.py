@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from finlytics.workspace import CATALOG
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
@@ -65,13 +67,19 @@ class SchemaMismatch(ValueError):
 
 
 def source_path(base: str, name: str) -> str:
-    """Location of a source table below a base folder (one Parquet file or folder per table)."""
+    """Location of a source table: one Parquet file or folder below the base folder.
+
+    A base ``catalog:<database>`` stands for the tables of that database in the catalog.
+    """
+    if base.startswith(CATALOG):
+        return f"{base}.{name}"
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_source(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read a source table as stored. Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(source_path(base, name))
+    path = source_path(base, name)
+    return spark.table(path.removeprefix(CATALOG)) if path.startswith(CATALOG) else spark.read.parquet(path)
 
 
 def check_schema(df: DataFrame, name: str, expected: T.StructType | None = None) -> DataFrame:

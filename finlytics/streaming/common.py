@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from finlytics.sources.tables import SOURCE_SCHEMAS, source_path
-from finlytics.workspace import area, source_tag
+from finlytics.workspace import CATALOG, area, source_tag
 
 
-def read_feed(spark: SparkSession, base: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, base: str, table: str, files_per_trigger: int = 1000) -> DataFrame:
     """The source table below ``base`` as a stream with the declared schema.
 
+    A micro-batch takes up to ``files_per_trigger`` new files, so a long backlog is worked off
+    in few batches of bounded size.
+
     The table may be one Parquet file (``<table>.parquet``, picked out of ``base`` by name) or
     a folder of that name that the feed keeps appending files to.
     """
     reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
               .option("maxFilesPerTrigger", files_per_trigger))
     path = source_path(base, table)
+    if path.startswith(CATALOG):
+        return reader.table(path.removeprefix(CATALOG))
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base)
@@ -34,7 +39,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def stream_area(spark: SparkSession, base: str, table: str, job: str) -> str:
     """Folder for one job's checkpoint and sink, keyed by the source location."""
-    return area(spark, "streams", job, source_tag(source_path(base, table)))
+    return area(spark, "streams", job, source_tag(spark, source_path(base, table)))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:

@@ -1,18 +1,18 @@
 """Streaming jobs over the card-payment switch feed.
 
-Redelivered payments are exact copies, so de-duplication is keyed by (payment_id, received_at)
-under a watermark on the arrival stamp: the state needed to recognise a copy expires a day
-after arrival instead of growing with the whole history.
+A redelivered payment is recognised by its payment_id however late it comes, and a first delivery
+counts however late it comes. The ids seen stay in streaming state, spread over the shuffle
+partitions; a large feed needs the RocksDB state store, which keeps them on disk.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from finlytics.functions.geo import haversine_km
 from finlytics.functions.timecols import utc_hour, utc_hour_start
-from finlytics.streaming.geo_state import GEO_OUT, GEO_STATE, judge_card_payments
+from finlytics.operators.sequence import with_previous
 from finlytics.plans.fraud import ALERT_SCORE, risk_score_expr
 from finlytics.streaming.common import (
     latest_per_key,
@@ -24,16 +24,17 @@ from finlytics.streaming.common import (
 )
 
 TABLE = "card_payments"
-REDELIVERY_HORIZON = "1 day"
-LATENESS_ALLOWANCE = "2 hours"
+# The clock of a watermark is the newest event value seen. For window ends that is up to an hour
+# ahead of the newest payment, so two hours of lateness after the end take three hours of delay.
+BURST_DELAY = "10801 seconds"
 BURST_PAYMENTS = 3
+# Impossible travel: more than 100 km from the previous payment at above 900 km/h.
+GEO_MIN_KM, GEO_MIN_KMH = 100.0, 900.0
 
 
 def unique_feed(spark: SparkSession, base: str) -> DataFrame:
     """The payment feed without redelivered copies (one row per payment_id)."""
-    feed = read_feed(spark, base, TABLE)
-    return (feed.withWatermark("received_at", REDELIVERY_HORIZON)
-            .dropDuplicates(["payment_id", "received_at"]))
+    return read_feed(spark, base, TABLE).dropDuplicates(["payment_id"])
 
 
 def ingest_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -84,7 +85,7 @@ def high_frequency_cards(spark: SparkSession, base: str, threshold: int = BURST_
     start = utc_hour_start(F.col("transaction_time"))
     windows = (feed.withColumn("window_start", start)
                .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-               .withWatermark("window_end", LATENESS_ALLOWANCE)
+               .withWatermark("window_end", BURST_DELAY)
                .dropDuplicates(["payment_id", "window_end"])
                .groupBy("card_id", "window_start", "window_end")
                .agg(F.count(F.lit(1)).alias("payments")))
@@ -98,23 +99,52 @@ def high_frequency_cards(spark: SparkSession, base: str, threshold: int = BURST_
 
 # --- impossible travel ----------------------------------------------------------------------
 
+def judged_against_previous(positions: DataFrame, batch_id: int) -> DataFrame:
+    """Payments of a micro-batch, and those that follow them, judged against the one before.
+
+    ``positions`` holds the payments of all micro-batches so far for the cards concerned. A late
+    payment changes its successor's predecessor, so the successor is judged again.
+    """
+    columns = ["payment_id", "latitude", "longitude", "t", "batch_id"]
+    seconds = F.floor(F.col("t") / 1_000_000)
+    placed = with_previous(positions, ["card_id"], ["t", "payment_id"], columns, seconds)
+    distance = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+    hours = (F.col("t") - F.col("prev_t")) / 3.6e9
+    concerned = (F.col("batch_id") == batch_id) | (F.col("prev_batch_id") == batch_id)
+    return (placed.where(concerned & F.col("prev_payment_id").isNotNull())
+            .select("payment_id", "card_id", F.col("prev_payment_id").alias("prev_transaction_id"),
+                    distance.alias("distance_km"), F.when(hours > 0, distance / hours).alias("speed_kmh")))
+
+
 def geo_inconsistent(spark: SparkSession, base: str) -> DataFrame:
-    """Payments impossibly far from the card's previous payment, from per-card stream state."""
+    """Payments impossibly far from the card's previous payment, judged as they arrive.
+
+    The state is a table of positions in which every micro-batch has a folder of its own, so a
+    batch that is run again replaces what it wrote. A batch reads the positions of its own
+    cards only, and a card's history is spread over tasks by day.
+    """
     root = stream_area(spark, base, TABLE, "geo_inconsistent")
     feed = (unique_feed(spark, base)
             .filter(F.col("transaction_time").isNotNull() & F.col("latitude").isNotNull()
                     & F.col("longitude").isNotNull())
             .select("card_id", "payment_id", "latitude", "longitude",
                     F.unix_micros("transaction_time").alias("t")))
-    judged = feed.groupBy("card_id").applyInPandasWithState(
-        judge_card_payments, GEO_OUT, GEO_STATE, "update", GroupStateTimeout.NoTimeout)
-    writer = judged.writeStream.outputMode("update").foreachBatch(versioned_batch_writer(f"{root}/log"))
-    run_available(writer, f"{root}/checkpoint")
-    log = read_log(spark, f"{root}/log", GEO_OUT)
-    latest = latest_per_key(log, ["payment_id"], ["batch_id", "seq"])
-    return latest.filter("flagged").select(
-        "payment_id", "card_id", "prev_transaction_id", "distance_km",
-        F.when(~F.isnan("speed_kmh"), F.col("speed_kmh")).alias("speed_kmh"))
+    keep, judge = versioned_batch_writer(f"{root}/positions"), versioned_batch_writer(f"{root}/log")
+    position = "card_id long, payment_id long, latitude double, longitude double, t long"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        keep(batch, batch_id)
+        session = batch.sparkSession
+        seen = read_log(session, f"{root}/positions", position).where(F.col("batch_id") <= batch_id)
+        cards = seen.where(F.col("batch_id") == batch_id).select("card_id").distinct()
+        judge(judged_against_previous(seen.join(cards, "card_id", "left_semi"), batch_id), batch_id)
+
+    run_available(feed.writeStream.foreachBatch(run), f"{root}/checkpoint")
+    log = read_log(spark, f"{root}/log", "payment_id long, card_id long, prev_transaction_id long, "
+                                         "distance_km double, speed_kmh double")
+    impossible = (F.col("distance_km") > GEO_MIN_KM) & (
+        F.col("speed_kmh").isNull() | (F.col("speed_kmh") > GEO_MIN_KMH))
+    return latest_per_key(log, ["payment_id"], ["batch_id"]).filter(impossible).drop("batch_id")
 
 
 # --- jobs over a source folder --------------------------------------------------------------

@@ -8,12 +8,15 @@ the session; the library never invents a machine-local folder.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Prefix of a source that is a database of the catalog instead of a folder.
+CATALOG = "catalog:"
+
+
 class WorkspaceNotConfigured(RuntimeError):
     """Raised when neither spark.checkpoint.dir nor a SparkContext checkpoint dir is set."""
 
@@ -42,9 +45,22 @@ def area(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "finlytics", *parts])
 
 
-def source_tag(path: str) -> str:
-    """Short stable tag of a source location, so state for different inputs never mixes."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+def path_exists(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
+def source_tag(spark: SparkSession, path: str) -> str:
+    """Short stable tag of a source location, so state for different inputs never mixes.
+
+    The location is qualified by its file system, so it is the same from any working directory
+    unless the path itself is relative to one. A table of the catalog has its name as location.
+    """
+    if path.startswith(CATALOG):
+        return hashlib.sha1(path.encode()).hexdigest()[:12]
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.sha1(system.makeQualified(location).toString().encode()).hexdigest()[:12]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from finlytics.functions.money import mean_half_up, sum_half_up
 from finlytics.functions.rules import band, canonical_label
+from finlytics.functions.geo import haversine_km
 from finlytics.functions.timecols import parse_day_first, utc_hour
 from finlytics.operators.profile import null_counts
 from finlytics.operators.stats import pearson, zscores
@@ -19,7 +20,7 @@ from finlytics.plans import branches, claims, fraud, loans, transactions
 def test_parse_day_first_is_strict(spark):
     texts = ["01-02-2024 09:05", "31-02-2024 10:00", "1-2-2024 9:05", "01-02-2024 09:05:30",
              "2024-02-01 09:05", "n/a", "", None, "29-02-2024 23:59", "01-02-2024 24:00",
-             " 01-02-2024 09:05", "01-02-2024  09:05"]
+             " 01-02-2024 09:05", "01-02-2024  09:05", "01-02-2024 09:05\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_day_first(F.col("t"))).collect()]
     assert got[0] == dt.datetime(2024, 2, 1, 9, 5)
@@ -142,9 +143,8 @@ def test_weekday_sunday_is_one(spark):
     assert weekday_spend(df).first().day_of_week == 1
 
 
-def test_haversine_quarter_meridian():
-    from finlytics.streaming.geo_state import _haversine
-    d = _haversine(0.0, 0.0, 90.0, 0.0)
+def test_haversine_quarter_meridian(spark):
+    d = spark.range(1).select(haversine_km(*map(F.lit, (0.0, 0.0, 90.0, 0.0)))).first()[0]
     assert d == pytest.approx(math.pi / 2 * 6371.0)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from finlytics.plans import models, transactions
 
@@ -45,6 +46,33 @@ def test_importances_and_drivers(spark, sf001):
     assert drivers.loc["dti", "coefficient"] > 0
 
 
+def test_categories_have_a_slot_less_than_values(spark, sf001):
+    drivers = models.lr_drivers_job(spark, sf001).toPandas()
+    loans = models.usable_loans(models.read_source(spark, sf001, "loan_applications"))
+    train = loans.where("split = 'train'").toPandas()
+    assert not drivers.feature.str.contains("unknown").any()
+    for c in ("home_ownership", "purpose"):
+        slots = set(drivers.feature[drivers.feature.str.startswith(f"{c}=")])
+        assert len(slots) == train[c].nunique() - 1 and slots <= {f"{c}={v}" for v in train[c]}
+
+
+def test_predictions_cover_the_test_loans(spark, sf001):
+    usable = models.usable_loans(models.read_source(spark, sf001, "loan_applications"))
+    expected = {r.loan_id for r in usable.where("split = 'test'").collect()}
+    for job in (models.lr_predictions_job, models.rf_predictions_job):
+        got = job(spark, sf001).toPandas()
+        assert set(got.loan_id) == expected and got.probability.between(0, 1).all()
+        assert ((got.probability > 0.5) == (got.prediction == 1)).all()
+        assert _auc(got.loan_status, got.probability) >= 0.80
+    assert models.rf_confusion_job(spark, sf001).toPandas()["count"].sum() == len(expected)
+
+
+def test_unseen_categories_are_scored(spark, sf0001):
+    found = models.LoanModels(models.read_source(spark, sf0001, "loan_applications"))
+    found.test = found.test.withColumn("purpose", F.lit("a purpose that no loan had"))
+    assert found.predictions(found.lr).where("probability is null").count() == 0
+
+
 def test_feature_encoding_matches_direct_ranking(spark, sf001):
     enc = models.feature_encoding_job(spark, sf001).toPandas().set_index("loan_id")
     raw = pd.read_parquet(f"{sf001}/loan_applications.parquet").set_index("loan_id")

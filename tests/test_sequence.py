@@ -46,9 +46,11 @@ def test_prefix_totals_match_plain_window(spark):
 
 def test_trailing_counts_match_plain_window(spark):
     df = _frame(spark)
-    got = with_trailing_counts(df, ["k"], "s", {"c10": 600, "c60": 3600}, bucket_seconds=3600)
-    w = Window.partitionBy("k").orderBy("s")
-    exp = df.select("id", (F.count(F.lit(1)).over(w.rangeBetween(-600, 0)) - 1).alias("e10"),
-                    (F.count(F.lit(1)).over(w.rangeBetween(-3600, 0)) - 1).alias("e60"))
-    m = got.join(exp, "id").toPandas()
-    assert len(m) == 3000 and (m.c10 == m.e10).all() and (m.c60 == m.e60).all()
+    got = with_trailing_counts(df, ["k"], "s", ["s", "id"], {"c10": 600, "c60": 3600}, bucket_seconds=3600)
+    m = got.toPandas()
+    assert len(m) == 3000
+    for _, rows in m.groupby("k"):
+        s, i = rows.s.to_numpy(), rows.id.to_numpy()
+        earlier = (s[None, :] < s[:, None]) | (s[None, :] == s[:, None]) & (i[None, :] < i[:, None])
+        for name, length in (("c10", 600), ("c60", 3600)):
+            assert (rows[name] == (earlier & (s[None, :] >= s[:, None] - length)).sum(axis=1)).all()

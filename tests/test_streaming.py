@@ -42,12 +42,13 @@ def _deliver(folder: str, files, start: int, stop: int) -> None:
     (streams.fraud_hourly_counts, streams.FRAUD_HOURLY_COUNTS_SQL),
     (streams.geo_inconsistent, streams.GEO_INCONSISTENT_SQL),
 ])
-def test_payment_streams_survive_restart(spark, sf001, scratch_dir, job, sql):
-    folder, files = _split_feed(spark, sf001, "card_payments", scratch_dir, 4, "received_at")
-    _deliver(folder, files, 0, 2)
-    job(spark, scratch_dir)
-    _deliver(folder, files, 2, 4)
-    got = job(spark, scratch_dir).toPandas()
+@pytest.mark.parametrize("order", ["received_at", "transaction_amount"])
+def test_payment_streams_survive_restart(spark, sf001, scratch_dir, job, sql, order):
+    """Every file is a run of its own. In order of amount, payments come months late or early."""
+    folder, files = _split_feed(spark, sf001, "card_payments", scratch_dir, 4, order)
+    for i in range(4):
+        _deliver(folder, files, i, i + 1)
+        got = job(spark, scratch_dir).toPandas()
     again = job(spark, scratch_dir).toPandas()
     exp = duck(sf001).execute(sql).df()
     assert_same_rows(got, exp)
@@ -77,6 +78,27 @@ def test_high_frequency_cards_within_allowed_error(spark, sf001, scratch_dir):
     assert len(got) == len(flagged)
 
 
+def test_burst_counts_payments_within_two_hours_of_the_hours_end(spark, scratch_dir):
+    """Made-up payments: three belong to the hour from 10:00 and arrive when it is 12:55."""
+    start = pd.Timestamp("2024-05-01 10:00", tz="UTC")
+    minutes = [[5], [70], [130], [175], [30, 31, 32], [400]]
+    folder = os.path.join(scratch_dir, "card_payments.parquet")
+    os.makedirs(folder)
+    number = 0
+    for i, batch in enumerate(minutes):
+        times = [start + pd.Timedelta(minutes=m) for m in batch]
+        rows = pd.DataFrame({"payment_id": range(number, number + len(batch)), "card_id": 7 if len(batch) > 1 else 1,
+                             "transaction_time": times, "received_at": start + pd.Timedelta(minutes=minutes[min(i, 3)][0])})
+        number += len(batch)
+        table = pa.Table.from_pandas(rows, preserve_index=False)
+        stamps = [c for c in table.column_names if pa.types.is_timestamp(table[c].type)]
+        for c in stamps:
+            table = table.set_column(table.column_names.index(c), c, table[c].cast(pa.timestamp("us", "UTC")))
+        pq.write_table(table, os.path.join(folder, f"part-{i}.parquet"))
+        got = streams.high_frequency_cards(spark, scratch_dir)
+    assert [(r.card_id, r.payments) for r in got.collect()] == [(7, 3)]
+
+
 def test_channel_hourly_spend_survives_restart(spark, sf001, scratch_dir):
     folder, files = _split_feed(spark, sf001, "customer_transactions", scratch_dir, 3, "transaction_id")
     _deliver(folder, files, 0, 1)
