@@ -172,7 +172,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.join(copies, ["doc_id", "h1", "h2"], "left_anti").select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = max(1, size // BLOCK_BYTES), int(max(1, size // 8 // BUCKET_NAMES))
-    texts = texts.withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)), F.lit(0)))
+    # Stored once, so that the three passes over the texts do not join them with the copies again.
+    texts = saved(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), "first-texts")
 
     def ask_samples(rows: pa.Table) -> pa.Table:
         block = Block(rows)
