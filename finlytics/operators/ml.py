@@ -57,8 +57,8 @@ def fit_forest(train: DataFrame, stages: list, label: str, trees: int = 50, dept
                seed: int = 42) -> PipelineModel:
     """Random forest (Gini impurity) on the feature stages.
 
-    Each split looks at a third of the features, and leaves hold 20 rows at least; both did
-    best in cross-validation on training loans.
+    Each split looks at a third of the features, and leaves hold 20 rows at least, so that trees
+    fit less to chance.
     """
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                 seed=seed, impurity="gini", featureSubsetStrategy="onethird",

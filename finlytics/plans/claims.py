@@ -20,7 +20,7 @@ from finlytics.operators.stats import exact_quantiles, zscores
 from finlytics.plans.sqltext import dmean, dsum
 from finlytics.sources.catalog import merge_by_key, publish
 from finlytics.sources.tables import read_source
-from finlytics.workspace import area
+from finlytics.workspace import area, checkpointed
 
 TABLE = "insurance_claims"
 SUMMARY_TABLE = "insurance_claim_summary"
@@ -187,6 +187,26 @@ def risk_review_queue(claims: DataFrame) -> DataFrame:
             .orderBy(F.desc("reasons"), F.desc("Claim_Risk_Score"), F.asc("Claim_ID")))
 
 
+def settlement_lag(claims: DataFrame, register: DataFrame) -> DataFrame:
+    """Days from loss to entry and from entry to settlement, per status.
+
+    Claims without a row in the register, or with a date missing, have no lag but are counted.
+    """
+    lags = checkpointed(claims.select("Claim_ID", "Claim_Status", "Claim_Date").join(register, "Claim_ID", "left").select(
+        "Claim_Status", F.datediff("Entry_Date", "Claim_Date").alias("entry"),
+        F.datediff("Settlement_Date", "Entry_Date").alias("settlement")))
+    out = lags.groupBy("Claim_Status").agg(
+        F.count("*").alias("claims"), F.count("entry").alias("entered"), F.avg("entry").alias("avg_entry_days"),
+        F.max("entry").alias("max_entry_days"), F.count("settlement").alias("settled"),
+        F.avg("settlement").alias("avg_settlement_days"), F.max("settlement").alias("max_settlement_days")).alias("s")
+    for lag in ("entry", "settlement"):
+        medians = exact_quantiles(lags, lag, [0.5], by=["Claim_Status"], names=[f"median_{lag}_days"])
+        medians = medians.select(F.col("Claim_Status").alias(f"of_{lag}"), f"median_{lag}_days")
+        out = out.join(medians, F.col("Claim_Status").eqNullSafe(F.col(f"of_{lag}")), "left")
+    return out.select("Claim_Status", "claims", "entered", "avg_entry_days", "median_entry_days", "max_entry_days",
+                      "settled", "avg_settlement_days", "median_settlement_days", "max_settlement_days")
+
+
 # --- jobs over a source folder --------------------------------------------------------------
 
 def _claims(spark: SparkSession, base: str) -> DataFrame:
@@ -241,6 +261,10 @@ def amount_percentiles_job(spark, base):
     return amount_percentiles(_claims(spark, base))
 
 
+def settlement_lag_job(spark, base):
+    return settlement_lag(_claims(spark, base), read_source(spark, base, "claim_register"))
+
+
 def risk_review_queue_job(spark, base):
     return risk_review_queue(_claims(spark, base))
 
@@ -355,4 +379,13 @@ SELECT *, (is_high_score + is_duplicate + is_premium_anomaly)::INTEGER AS reason
 WHERE is_high_score + is_duplicate + is_premium_anomaly > 0
 ORDER BY reasons DESC, Claim_Risk_Score DESC, Claim_ID
 """
+SETTLEMENT_LAG_SQL = """
+SELECT Claim_Status, count(*) AS claims,
+       count(e) AS entered, avg(e) AS avg_entry_days, median(e) AS median_entry_days, max(e)::INTEGER AS max_entry_days,
+       count(s) AS settled, avg(s) AS avg_settlement_days, median(s) AS median_settlement_days,
+       max(s)::INTEGER AS max_settlement_days
+FROM (SELECT Claim_Status, Entry_Date - Claim_Date AS e, Settlement_Date - Entry_Date AS s
+      FROM insurance_claims LEFT JOIN claim_register USING (Claim_ID))
+GROUP BY Claim_Status
+"""
 UPSERT_SQL = "SELECT * FROM insurance_claims"

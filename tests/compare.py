@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["customer_transactions", "card_payments", "loan_applications", "insurance_claims",
-          "branch_performance", "branch_directory"]
+          "branch_performance", "branch_directory", "claim_register"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
