@@ -236,14 +236,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     F.when(F.col("doc") != int(NO_ID), F.coalesce("component", "doc")).alias("component_id")))
 
 
-def _pairs(ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows within groups, given where each row's group ends.
+def _pairs(ends: np.ndarray, part: np.ndarray, split: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that meet within groups, given where each row's group ends.
 
     Each row is paired with the next one of its group, then with the one after that, and so on.
+    Where two parts of a group meet, pairs within a part are left out.
     """
     left, step = np.arange(len(ends)), 1
     while len(left := left[left + step < ends[left]]):
-        yield left, left + step
+        meet = left[~split[left] | (part[left] != part[left + step])]
+        yield meet, meet + step
         step += 1
 
 
@@ -275,7 +277,7 @@ def _possible(rows: pa.Table) -> pa.Table:
     new_home = np.append(True, home[1:] != home[:-1])
     new_group = new_home | np.append(True, (gid[1:] != gid[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]))
     homes, groups = (np.append(np.flatnonzero(x), len(doc)) for x in (new_home, new_group))
-    sketches = rows["sketch"].to_pylist()
+    split, sketches = i != j, rows["sketch"].to_pylist()
     lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
     bits, place = {}, {}
     for length in np.unique(lengths):
@@ -291,8 +293,7 @@ def _possible(rows: pa.Table) -> pa.Table:
         for a, b in candidates:
             a, b = a + first, b + first
             low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-            fits = ((component[a] != component[b]) & (4 * low >= 3 * high)
-                    & ((i[a] == j[a]) | (part[a] != part[b])))
+            fits = (component[a] != component[b]) & (4 * low >= 3 * high)
             a, b = a[fits], b[fits]
             common, distance = np.minimum(lengths[a], lengths[b]), np.zeros(len(a), np.int64)
             for length in np.unique(common):
@@ -306,9 +307,9 @@ def _possible(rows: pa.Table) -> pa.Table:
     for a, b in zip(homes[:-1], homes[1:]):
         inside = groups[np.searchsorted(groups, a):np.searchsorted(groups, b) + 1] - a
         if b - a >= OVERLAP_ROWS and len(np.unique(doc[a:b])) <= OVERLAP_DOCS:
-            judge(a, _pairs_once(doc[a:b], inside[:-1], part[a:b], (i != j)[a:b]))
+            judge(a, _pairs_once(doc[a:b], inside[:-1], part[a:b], split[a:b]))
         else:
-            judge(a, _pairs(np.repeat(inside[1:], np.diff(inside))))
+            judge(a, _pairs(np.repeat(inside[1:], np.diff(inside)), part[a:b], split[a:b]))
     (a, b), once = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1, return_index=True)
     return pa.table({"a": a, "b": b, "share": np.concatenate(shares)[once]})
 

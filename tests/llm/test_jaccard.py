@@ -40,6 +40,13 @@ def test_components_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected(texts)
 
 
+def test_links_in_pairs_within_a_large_group(spark):
+    passage = " ".join(f"shared{k}" for k in range(20))
+    texts = [f"{passage} both{i // 2} agree{i // 2} own{i} end{i}" for i in range(1500)]
+    rows = jaccard.similar_documents(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(1500)}
+
+
 def test_stage_keeps_one_of_each(spark):
     docs = documents(spark, [prose(1, 60), prose(1, 60), None, prose(2, 60), None])
     docs = docs.union(docs.where("doc_id = 3").selectExpr("null", *docs.columns[1:]))
