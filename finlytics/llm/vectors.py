@@ -7,6 +7,8 @@ cosine in double precision.
 
 The pivots come from a bounded sample of the vectors, chosen by a hash. Their number grows with
 the square root of the number of vectors up to ``MOST_PIVOTS``, so lists keep their length.
+Pivots are at least twice the angle of a link apart. A large group of near vectors would else
+hold many pivots, all about as near to each member, and its members would rarely share any.
 Long lists are split into parts, and every two parts meet in a task of their own. A task returns
 counts and one link per vector to its group's smallest member there, never the pairs. Two
 vectors that share several lists count once, in the list of their two lowest common pivots.
@@ -34,16 +36,29 @@ from finlytics.llm.storage import saved, table
 
 NEAREST = 6
 MOST_PIVOTS = 8192
+#: Vectors drawn for each pivot wanted, as those near an earlier pivot are passed over.
+DRAWN = 4
 
 
-def pivots_of(vectors: DataFrame, count: int, width: int) -> np.ndarray:
-    """``count`` distinct unit vectors as pivots, the first in the order of a hash."""
+def pivots_of(vectors: DataFrame, count: int, width: int, least: float) -> np.ndarray:
+    """Up to ``count`` unit vectors as pivots, in the order of a hash.
+
+    No vector has a cosine above ``least`` with two of them.
+    """
     sample = (vectors.select(F.xxhash64("vector").alias("place"), "vector").distinct()
-              .orderBy("place").limit(count))
-    rows = [row["vector"] for row in sample.collect()]
-    pivots = np.zeros((len(rows), width))
-    for pivot, row in zip(pivots, rows):
-        pivot[:len(row)] = row
+              .orderBy("place").limit(DRAWN * count).toArrow())
+    rows, apart = matrix(sample["vector"].combine_chunks(), width), 2 * least * least - 1
+    pivots = rows[:0]
+    for start in range(0, len(rows), 256):
+        some = rows[start:start + 256]
+        some = some[(some @ pivots.T < apart).all(axis=1)]
+        taken: list[int] = []
+        for k, near in enumerate(some @ some.T >= apart):
+            if not near[taken].any():
+                taken.append(k)
+        pivots = np.concatenate([pivots, some[taken]])[:count]
+        if len(pivots) == count:
+            break
     return pivots
 
 
@@ -97,7 +112,10 @@ def _verify(least: float):
         unit = np.frombuffer(b"".join(rows["unit"].to_pylist())).reshape(len(ids), -1)
         kinds, kind = np.unique(near, axis=0, return_inverse=True)
         here = _lowest_shared(kinds, kinds) == group
-        linked = (unit @ unit.T >= least) & here[kind.ravel()[:, None], kind.ravel()]
+        # In a group of near vectors most lists hold the same pairs, which count in one of them.
+        counted = np.flatnonzero(here.any(axis=1)[kind.ravel()])
+        part, ids, row, unit, kind = (x[counted] for x in (part, ids, row, unit, kind.ravel()))
+        linked = (unit @ unit.T >= least) & here[kind[:, None], kind]
         np.fill_diagonal(linked, False)
         if i != j:
             linked &= part[:, None] != part
@@ -126,7 +144,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, nearest: int = NEAR
     if not count:
         return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"))
-    pivots = pivots_of(unit, min(MOST_PIVOTS, max(16, isqrt(count))), width)
+    pivots = pivots_of(unit, min(MOST_PIVOTS, max(16, isqrt(count))), width, least)
     listed = saved(permutation_lists(unit, pivots, nearest), "pivot-lists")
     placed = meeting_in_parts(listed, "list", "row")
     found = saved(placed.groupBy("list", "i", "j").applyInArrow(

@@ -40,6 +40,17 @@ def test_links_and_components(spark, scratch_dir):
         assert found[i][1:] == (0, i, True)
 
 
+def test_links_within_a_large_group_of_near_copies(spark):
+    random = np.random.default_rng(7)
+    rows = random.normal(size=(10_000, 64))
+    rows[:3300] = rows[0] + random.normal(size=(3300, 64)) * 0.16
+    rows = np.float32(rows)
+    found = vectors.near_duplicates(embeddings(spark, [(i, row.tolist()) for i, row in enumerate(rows)]))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum() - len(rows)
+    assert 0.9 * linked <= found.agg({"n_links": "sum"}).first()[0] <= 1.0001 * linked
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicates(embeddings(spark, [])).count() == 0
     assert [tuple(r) for r in vectors.near_duplicates(embeddings(spark, ODD[:2])).orderBy("vec_id").collect()] == [
