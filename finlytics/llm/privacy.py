@@ -6,11 +6,13 @@ value is gone. How strongly is estimated from co-occurrence in the whole corpus:
 
     disclosure(word, value) = log2( P(value | word) / P(value) )
 
-with probabilities over documents. A word is flagged if it stands in ``SUPPORT`` different lines
-with the value, if a document with the word has the value with probability ``CERTAIN`` or more,
-and if its disclosure reaches ``BITS``. Lines that repeat, as in copied documents, count once, so
-that the ordinary words of a copied text are not taken for clues. Flagged words are removed if
-they always come with the value, and generalised otherwise.
+with probabilities over different texts. A word is flagged if it stands in ``SUPPORT`` different
+lines with the value, if a text with the word has the value with probability ``CERTAIN`` or more,
+and if it discloses at least the share ``TOLD`` of what the value itself would, -log2 P(value).
+The last rule holds for rare and frequent values alike. Copied texts and lines that repeat count
+once, so copies neither make ordinary words into clues nor hide real ones. A value written in
+several ways, such as a telephone number with and without blanks, is one value. Flagged words are
+removed if they always come with the value, and generalised otherwise.
 
 Built-in functions only. The patterns are written so that every text takes time in proportion to
 its length: a match can only begin where a run of its characters begins.
@@ -40,7 +42,7 @@ WORD = r"[^\p{L}]+"
 LEAST_LETTERS = 3
 SUPPORT = 5
 CERTAIN = 0.5
-BITS = 6.0
+TOLD = 0.5
 SPAN = "array<struct<start: int, end: int, value: string>>"
 
 
@@ -87,6 +89,15 @@ def protected(text: Column, kind: str) -> Column:
     return F.when(possible, found).otherwise(F.array().cast(SPAN))
 
 
+def normal(kind: str, value: Column) -> Column:
+    """The same string for all ways to write a protected value."""
+    if kind == "email":
+        return F.lower(value)
+    if kind == "ip":
+        return F.regexp_replace(value, r"(?<![0-9])0+(?=[0-9])", "")
+    return digits(value)
+
+
 def with_protected(docs: DataFrame) -> DataFrame:
     """doc_id and whole text, with an array of spans for each kind."""
     text = F.coalesce("text", F.lit("")).alias("text")
@@ -95,37 +106,42 @@ def with_protected(docs: DataFrame) -> DataFrame:
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
-    """Words that give a protected value away: term, value, bits and certainty.
+    """Words that give a protected value away: term, value in its normal form, bits and certainty.
 
-    Counts cover every document. Only words next to protected values are counted as pairs.
+    Counts cover every text. Only words next to protected values are counted as pairs.
     """
-    value = F.explode(F.concat(*[F.transform(kind, lambda x: x["value"]) for kind in PATTERNS]))
+    texts = found.withColumn("text_id", F.xxhash64("text"))
+    values = F.concat(*[F.transform(kind, lambda x: F.struct(
+        normal(kind, x["value"]).alias("value"), x["value"].alias("written"))) for kind in PATTERNS])
     some = " or ".join(f"size({kind}) > 0" for kind in PATTERNS)
-    near = saved(found.where(some).select("doc_id", "text", value.alias("value")).distinct()
-                 .select("doc_id", "value", F.explode(F.split("text", "\n")).alias("line"))
-                 .where(F.contains("line", "value")), "value-lines")
-    words = F.explode(F.array_distinct(F.split(F.replace("line", "value", F.lit(" ")), WORD)))
-    beside = (near.select("doc_id", "value", F.xxhash64("line").alias("line"), words.alias("term"))
+    near = saved(texts.where(some).select("text_id", "text", F.explode(values).alias("v"))
+                 .select("text_id", "text", "v.value", "v.written").distinct()
+                 .select("text_id", "value", "written", F.explode(F.split("text", "\n")).alias("line"))
+                 .where(F.contains("line", "written")), "value-lines")
+    words = F.explode(F.array_distinct(F.split(F.replace("line", "written", F.lit(" ")), WORD)))
+    beside = (near.select("text_id", "value", F.xxhash64("line").alias("line"), words.alias("term"))
               .where(F.length("term") >= LEAST_LETTERS))
-    docs = F.countDistinct("doc_id")
+    count = F.countDistinct("text_id")
     # A word beside many values is certain of none, whatever its count elsewhere.
-    pairs = saved(beside.groupBy("value", "term").agg(F.countDistinct("line").alias("lines"), docs.alias("both"))
+    pairs = saved(beside.groupBy("value", "term").agg(F.countDistinct("line").alias("lines"), count.alias("both"))
                   .where(F.col("lines") >= SUPPORT)
-                  .join(beside.groupBy("term").agg(docs.alias("beside_any")), "term")
+                  .join(beside.groupBy("term").agg(count.alias("beside_any")), "term")
                   .where(F.col("both") >= CERTAIN * F.col("beside_any")), "value-terms")
-    values = near.groupBy("value").agg(F.countDistinct("doc_id").alias("with_value"))
-    terms = (words_of(found).join(pairs.select("term").distinct(), "term", "left_semi")
-             .groupBy("term").agg(F.count("*").alias("with_term")))
+    with_value = near.groupBy("value").agg(count.alias("with_value"))
+    terms = (words_of(texts, "text_id").join(pairs.select("term").distinct(), "term", "left_semi")
+             .groupBy("term").agg(count.alias("with_term")))
     certainty = F.least(F.col("both") / F.col("with_term"), F.lit(1.0))
-    bits = F.log2(certainty * F.lit(float(found.count())) / F.col("with_value"))
-    return saved(pairs.join(values, "value").join(terms, "term")
-                 .select("term", "value", certainty.alias("certainty"), bits.alias("bits"))
-                 .where((F.col("certainty") >= CERTAIN) & (F.col("bits") >= BITS)), "revealing-terms")
+    whole = F.log2(F.lit(float(texts.select("text_id").distinct().count())) / F.col("with_value"))
+    return saved(pairs.join(with_value, "value").join(terms, "term")
+                 .select("term", "value", certainty.alias("certainty"), (whole + F.log2(certainty)).alias("bits"),
+                         whole.alias("whole"))
+                 .where((F.col("certainty") >= CERTAIN) & (F.col("bits") > 0) & (F.col("bits") >= TOLD * F.col("whole")))
+                 .drop("whole"), "revealing-terms")
 
 
-def words_of(docs: DataFrame) -> DataFrame:
+def words_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for each distinct word of each document."""
-    return docs.select("doc_id", F.explode(F.array_distinct(F.split("text", WORD))).alias("term"))
+    return docs.select(key, F.explode(F.array_distinct(F.split("text", WORD))).alias("term"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

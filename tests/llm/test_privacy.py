@@ -67,6 +67,22 @@ def test_revealing_words_are_found_and_generalised(spark):
     assert clean[7] == prose(7, 30)
 
 
+def test_frequent_copied_and_differently_written_values(spark):
+    # Made-up numbers and addresses.
+    written = ["+1 (555) 010-0199", "+1 555 010 0199", "+1-555-010-0199", "+1.555.010.0199", "+15550100199"]
+    texts = [prose(i, 30) for i in range(300)]
+    for i, number in enumerate(written):
+        texts[i] += f"\n{prose(3000 + i, 3)} hotline {number}"
+    for i in range(10, 40):
+        texts[i] += f"\n{prose(3000 + i, 3)} quill pen@office.example"
+    for i in range(50, 56):
+        texts[i] += f"\n{prose(3000 + i, 3)} zorro diego@vega.example"
+    texts += [texts[50]] * 60
+    terms = privacy.revealing_terms(privacy.with_protected(documents(spark, texts))).collect()
+    assert {(t.term, t.value) for t in terms} == {
+        ("hotline", "15550100199"), ("quill", "pen@office.example"), ("zorro", "diego@vega.example")}
+
+
 def test_copies_do_not_make_words_revealing(spark):
     docs = documents(spark, [prose(1, 20) + " me@home.example"] * 30 + [prose(i, 30) for i in range(2000, 2900)])
     assert privacy.revealing_terms(privacy.with_protected(docs)).count() == 0
