@@ -220,11 +220,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Documents whose language is recognised; those without letters are dropped.
+    """Documents whose language is recognised; only those without letters are dropped.
 
-    The columns stay as they are. The model is fitted on the documents that name a language.
+    The columns stay as they are. The model is fitted on the documents that name a language. If
+    none does, every text with letters stays.
     """
     model = train(docs.select("text", "lang"), vocabulary or vocabulary_path())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_of(F.col("row.text"), model, docs.sparkSession)
     return (docs.select(F.struct("*").alias("row")).select("row", found.alias("found"))
             .where(F.col("found.lang_pred") != UNKNOWN).select("row.*"))

@@ -50,3 +50,8 @@ def test_stage_drops_texts_without_letters(spark):
     assert out.columns == docs.columns
     assert sorted(r.doc_id for r in out.collect()) == [0, 3]
     assert language.keep_known_languages(docs.limit(0)).count() == 0
+
+
+def test_stage_keeps_texts_with_letters_without_labels(spark):
+    docs = documents(spark, ["some words", "12 - 3", None, "été"], langs=dict.fromkeys(range(4)))
+    assert sorted(r.doc_id for r in language.keep_known_languages(docs).collect()) == [0, 3]
