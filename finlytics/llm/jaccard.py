@@ -349,8 +349,15 @@ def near_duplicate_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document of each component; columns are kept."""
-    others = (similar_documents(docs).where("component_id <> doc_id")
-              .select(F.col("doc_id").alias("other")).distinct())
-    rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(others, F.col("row.doc_id") == F.col("other"), "left_anti").select("row.*")
+    """``docs`` with only the first document of each component; columns are kept.
+
+    The first document is the one with the smallest doc_id; of rows that repeat it, one stays.
+    Rows without a doc_id all stay.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    named = rows.where("doc.doc_id is not null")
+    found = similar_documents(named.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    first = (found.select(F.col("doc_id").alias("row"), "component_id")
+             .join(named.select("row", F.col("doc.doc_id").alias("id")), "row")
+             .groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first")).select("first.row"))
+    return named.join(first, "row", "left_semi").union(rows.where("doc.doc_id is null")).select("doc.*")

@@ -54,3 +54,9 @@ def test_stage_keeps_one_of_each(spark):
     assert out.columns == docs.columns
     assert sorted(r.doc_id or -1 for r in out.collect()) == [-1, -1, 2, 3, 4]
     assert jaccard.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_stage_drops_copies_with_repeated_ids(spark):
+    docs = documents(spark, [prose(1, 60), prose(2, 60), prose(3, 60), prose(3, 60)])
+    docs = docs.union(docs.where("doc_id in (0, 2)"))
+    assert sorted(r.doc_id for r in jaccard.keep_one_of_each(docs).collect()) == [0, 1, 2]
