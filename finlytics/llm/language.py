@@ -31,7 +31,6 @@ from finlytics.llm.storage import CHUNK_BYTES, table
 
 UNKNOWN = "und"
 BLOCK = 24
-LONGEST_PIECE = 7
 #: Probability of a letter that the vocabulary or a language lacks.
 RARE = 1e-7
 #: Documents per language that the model is fitted on, in expectation.
@@ -45,7 +44,7 @@ def read_pieces(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁") for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and p == p.lower() and len(p) <= LONGEST_PIECE)
+    return sorted(p for p in pieces if p.isalpha() and p == p.lower())
 
 
 def _piece_codes(pieces: Iterable[str]) -> np.ndarray:
@@ -65,6 +64,8 @@ class LanguageModel:
     languages: list[str]
     codes: np.ndarray
     probs: np.ndarray
+    #: Letters of the longest piece.
+    longest: int = BLOCK
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (of letters only) in each language."""
@@ -103,7 +104,7 @@ class LanguageModel:
         found = {}
         for start in range(length):
             code = np.zeros(count, dtype=np.uint64)
-            for end in range(start + 1, min(start + LONGEST_PIECE, length) + 1):
+            for end in range(start + 1, min(start + self.longest, length) + 1):
                 code = code * _STEP + letters[:, end - 1] + np.uint64(1)
                 piece = np.searchsorted(self.codes, code)
                 piece[self.codes[np.minimum(piece, len(self.codes) - 1)] != code] = len(self.codes)
@@ -134,7 +135,7 @@ def fit(pieces: list[str], counts: pd.DataFrame, rounds: int = 3) -> LanguageMod
     languages = [str(x) for x in wide.columns]
     probs = np.full((len(codes) + 1, len(languages)), 1.0 / (len(codes) + 1))
     probs[-1] = 0
-    model = LanguageModel(languages, codes[order], probs)
+    model = LanguageModel(languages, codes[order], probs, max(map(len, pieces), default=1))
     for _ in range(rounds if languages else 0):
         uses = model.expected_counts(list(wide.index), wide.to_numpy(dtype=float))[:-1]
         smooth = uses + 0.01

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pandas as pd
+
 from finlytics.llm import language
 from tests.llm.rows import documents, stored
 
@@ -55,3 +58,10 @@ def test_stage_drops_texts_without_letters(spark):
 def test_stage_keeps_texts_with_letters_without_labels(spark):
     docs = documents(spark, ["some words", "12 - 3", None, "été"], langs=dict.fromkeys(range(4)))
     assert sorted(r.doc_id for r in language.keep_known_languages(docs).collect()) == [0, 3]
+
+
+def test_long_pieces_count():
+    word = "abcdefghij"
+    model = language.fit([word, *word], pd.DataFrame({"lang": ["en"], "word": [word], "n": [100]}))
+    assert model.word_scores([word])[0, 0] > np.log(0.9)
+    assert max(map(len, language.read_pieces(language.vocabulary_path()))) > 7
