@@ -47,9 +47,10 @@ def feature_slots(model: PipelineModel, numeric: Sequence[str]) -> list[tuple[st
         (c, value) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray) for value in labels[:-1]]
 
 
-def fit_logistic(train: DataFrame, stages: list, label: str, max_iter: int = 20) -> PipelineModel:
-    """Unpenalised logistic regression with intercept on the feature stages."""
-    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=0.0)
+def fit_logistic(train: DataFrame, stages: list, label: str, max_iter: int = 20,
+                 penalty: float = 0.0) -> PipelineModel:
+    """Logistic regression with intercept and an L2 penalty on the feature stages."""
+    lr = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=penalty)
     return Pipeline(stages=stages + [lr]).fit(train)
 
 

@@ -92,7 +92,7 @@ class LoanModels:
         self.train.unpersist()
 
 
-def _model_dir(spark: SparkSession, base: str, name: str) -> str:
+def loan_model_dir(spark: SparkSession, base: str, name: str) -> str:
     return area(spark, "models", source_tag(spark, source_path(base, LOAN_TABLE)), name)
 
 
@@ -102,7 +102,7 @@ def default_modeling(spark: SparkSession, base: str) -> DataFrame:
     rows = []
     try:
         for name, model in (("logistic_regression", models.lr), ("random_forest", models.rf)):
-            model.write().overwrite().save(_model_dir(spark, base, MODEL_NAMES[name]))
+            model.write().overwrite().save(loan_model_dir(spark, base, MODEL_NAMES[name]))
             scored = models.predictions(model).persist(StorageLevel.MEMORY_AND_DISK)
             metrics = binary_metrics(scored, LABEL, "prediction").first()
             n_test = scored.count()
@@ -171,7 +171,7 @@ def model_scoring(spark: SparkSession, base: str, out: str | None = None) -> Dat
     Loans with a NULL feature or a category the model never saw get NULL scores. The model is
     loaded, not refitted; if none was saved for this source yet, the modeling job runs first.
     """
-    path = _model_dir(spark, base, MODEL_NAMES["logistic_regression"])
+    path = loan_model_dir(spark, base, MODEL_NAMES["logistic_regression"])
     if not path_exists(spark, path):
         default_modeling(spark, base)
     model = PipelineModel.load(path)
@@ -224,15 +224,25 @@ def payment_features(payments: DataFrame, bucket_seconds: int = 86400) -> DataFr
         secs, bucket_seconds, count_name="_prior"))
     hist = with_trailing_counts(hist, ["card_id"], "_secs", order,
                                 {"recent_10min": 600, "recent_60min": 3600}, bucket_seconds)
-    gap_min = (secs - F.col("prev__secs")) / 60.0
+    return fraud_features(hist, secs, F.col("prev__secs"), F.col("_sum_lat") / F.col("_n_pos"),
+                          F.col("_sum_lon") / F.col("_n_pos"), F.col("_prior"))
+
+
+def fraud_features(payments: DataFrame, seconds: Column, previous_seconds: Column, home_latitude: Column,
+                   home_longitude: Column, prior_payments: Column) -> DataFrame:
+    """Features of payments with their card's past, as the classifier takes them.
+
+    ``payments`` also has the previous payment's position (``prev_latitude``, ``prev_longitude``)
+    and the counts ``recent_10min`` and ``recent_60min``. Missing values get neutral ones.
+    """
+    gap_min = (seconds - previous_seconds) / 60.0
     dist_prev = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"),
                              F.col("latitude"), F.col("longitude"))
-    home = haversine_km(F.col("_sum_lat") / F.col("_n_pos"), F.col("_sum_lon") / F.col("_n_pos"),
-                        F.col("latitude"), F.col("longitude"))
-    return hist.select(
-        "payment_id", "card_id", "is_fraud", "merchant_type",
+    home = haversine_km(home_latitude, home_longitude, F.col("latitude"), F.col("longitude"))
+    return payments.select(
+        "payment_id", "card_id", *[c for c in ("is_fraud",) if c in payments.columns], "merchant_type",
         F.log1p(F.greatest(F.coalesce("transaction_amount", F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
-        utc_hour(F.col("transaction_time")).cast("double").alias("hour"),
+        utc_hour(F.timestamp_seconds(seconds)).cast("double").alias("hour"),
         F.log1p(F.coalesce(gap_min, F.lit(1e6))).alias("log_gap_min"),
         F.coalesce(dist_prev, F.lit(0.0)).alias("dist_prev_km"),
         F.log1p(F.coalesce(dist_prev / F.greatest(gap_min / 60.0, F.lit(1.0 / 60)), F.lit(0.0)))
@@ -240,10 +250,15 @@ def payment_features(payments: DataFrame, bucket_seconds: int = 86400) -> DataFr
         F.coalesce(home, F.lit(0.0)).alias("dist_home_km"),
         F.col("recent_10min").cast("double").alias("recent_10min"),
         F.col("recent_60min").cast("double").alias("recent_60min"),
-        F.col("_prior").cast("double").alias("prior_payments"),
+        prior_payments.cast("double").alias("prior_payments"),
     )
 
 
+def fraud_model_dir(spark: SparkSession, base: str) -> str:
+    """Folder of the fraud model that was fitted on this source."""
+    return area(spark, "models", source_tag(spark, source_path(base, "card_payments")), "card_fraud_gbt")
+
+
 def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Gradient-boosted trees on payment features; probabilities for the test payments."""
     feats = payment_features(read_source(spark, base, "card_payments")).filter(
@@ -257,8 +272,7 @@ def fraud_classifier(spark: SparkSession, base: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=FRAUD_FEATURES + ["merchant_vec"], outputCol="features")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, seed=42)
     model = Pipeline(stages=[indexer, encoder, assembler, gbt]).fit(train)
-    model.write().overwrite().save(area(spark, "models", source_tag(spark, source_path(base, "card_payments")),
-                                        "card_fraud_gbt"))
+    model.write().overwrite().save(fraud_model_dir(spark, base))
     scored = model.transform(feats.filter(~F.col("_train")))
     prob = positive_probability()
     result = scored.select("payment_id", "is_fraud", prob.alias("fraud_probability"),

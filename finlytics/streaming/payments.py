@@ -7,13 +7,15 @@ partitions; a large feed needs the RocksDB state store, which keeps them on disk
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlytics.functions.geo import haversine_km
 from finlytics.functions.timecols import utc_hour, utc_hour_start
-from finlytics.operators.sequence import with_previous
+from finlytics.operators.ml import positive_probability
 from finlytics.plans.fraud import ALERT_SCORE, risk_score_expr
+from finlytics.plans.models import fraud_classifier, fraud_features, fraud_model_dir
 from finlytics.streaming.common import (
     latest_per_key,
     read_feed,
@@ -22,6 +24,8 @@ from finlytics.streaming.common import (
     stream_area,
     versioned_batch_writer,
 )
+from finlytics.streaming.history import rocksdb_state, with_card_history
+from finlytics.workspace import path_exists
 
 TABLE = "card_payments"
 # The clock of a watermark is the newest event value seen. For window ends that is up to an hour
@@ -30,6 +34,7 @@ BURST_DELAY = "10801 seconds"
 BURST_PAYMENTS = 3
 # Impossible travel: more than 100 km from the previous payment at above 900 km/h.
 GEO_MIN_KM, GEO_MIN_KMH = 100.0, 900.0
+ALERT_PROBABILITY = 0.5
 
 
 def unique_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -97,54 +102,52 @@ def high_frequency_cards(spark: SparkSession, base: str, threshold: int = BURST_
     return latest.filter(F.col("payments") >= threshold).select("card_id", "window_start", "payments")
 
 
-# --- impossible travel ----------------------------------------------------------------------
+# --- payments judged by their card's history -------------------------------------------------
 
-def judged_against_previous(positions: DataFrame, batch_id: int) -> DataFrame:
-    """Payments of a micro-batch, and those that follow them, judged against the one before.
+def geo_inconsistent(spark: SparkSession, base: str) -> DataFrame:
+    """Payments impossibly far from the card's previous payment, judged as they arrive.
 
-    ``positions`` holds the payments of all micro-batches so far for the cards concerned. A late
-    payment changes its successor's predecessor, so the successor is judged again.
+    A late payment changes its successor's predecessor, so the successor is judged again. The
+    sink holds every payment that was impossible when it arrived and all later judgements; the
+    last one counts.
     """
-    columns = ["payment_id", "latitude", "longitude", "t", "batch_id"]
-    seconds = F.floor(F.col("t") / 1_000_000)
-    placed = with_previous(positions, ["card_id"], ["t", "payment_id"], columns, seconds)
+    root = stream_area(spark, base, TABLE, "geo_inconsistent")
+    feed = read_feed(spark, base, TABLE).dropna(subset=["transaction_time", "latitude", "longitude"])
     distance = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     hours = (F.col("t") - F.col("prev_t")) / 3.6e9
-    concerned = (F.col("batch_id") == batch_id) | (F.col("prev_batch_id") == batch_id)
-    return (placed.where(concerned & F.col("prev_payment_id").isNotNull())
-            .select("payment_id", "card_id", F.col("prev_payment_id").alias("prev_transaction_id"),
-                    distance.alias("distance_km"), F.when(hours > 0, distance / hours).alias("speed_kmh")))
+    judged = with_card_history(feed, judge_again=True).select(
+        "payment_id", "card_id", F.col("prev_payment_id").alias("prev_transaction_id"), distance.alias("distance_km"),
+        F.when(hours > 0, distance / hours).alias("speed_kmh"), "version", "again")
+    impossible = (F.col("distance_km") > GEO_MIN_KM) & (
+        F.col("speed_kmh").isNull() | (F.col("speed_kmh") > GEO_MIN_KMH))
+    writer = judged.where(impossible | F.col("again")).writeStream.option("path", f"{root}/judgements")
+    with rocksdb_state(spark):
+        run_available(writer, f"{root}/checkpoint")
+    log = spark.read.parquet(f"{root}/judgements")
+    return latest_per_key(log, ["payment_id"], ["version"]).filter(impossible).drop("version", "again")
 
 
-def geo_inconsistent(spark: SparkSession, base: str) -> DataFrame:
-    """Payments impossibly far from the card's previous payment, judged as they arrive.
+def fraud_model_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment's fraud probability from the saved model, and whether to alert on it.
 
-    The state is a table of positions in which every micro-batch has a folder of its own, so a
-    batch that is run again replaces what it wrote. A batch reads the positions of its own
-    cards only, and a card's history is spread over tasks by day.
+    The model is loaded as ``fraud_classifier`` saved it for this source; that job runs first if it
+    never did. Payments are scored once, when they arrive, from their card's earlier arrivals.
     """
-    root = stream_area(spark, base, TABLE, "geo_inconsistent")
-    feed = (unique_feed(spark, base)
-            .filter(F.col("transaction_time").isNotNull() & F.col("latitude").isNotNull()
-                    & F.col("longitude").isNotNull())
-            .select("card_id", "payment_id", "latitude", "longitude",
-                    F.unix_micros("transaction_time").alias("t")))
-    keep, judge = versioned_batch_writer(f"{root}/positions"), versioned_batch_writer(f"{root}/log")
-    position = "card_id long, payment_id long, latitude double, longitude double, t long"
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        keep(batch, batch_id)
-        session = batch.sparkSession
-        seen = read_log(session, f"{root}/positions", position).where(F.col("batch_id") <= batch_id)
-        cards = seen.where(F.col("batch_id") == batch_id).select("card_id").distinct()
-        judge(judged_against_previous(seen.join(cards, "card_id", "left_semi"), batch_id), batch_id)
-
-    run_available(feed.writeStream.foreachBatch(run), f"{root}/checkpoint")
-    log = read_log(spark, f"{root}/log", "payment_id long, card_id long, prev_transaction_id long, "
-                                         "distance_km double, speed_kmh double")
-    impossible = (F.col("distance_km") > GEO_MIN_KM) & (
-        F.col("speed_kmh").isNull() | (F.col("speed_kmh") > GEO_MIN_KMH))
-    return latest_per_key(log, ["payment_id"], ["batch_id"]).filter(impossible).drop("batch_id")
+    path = fraud_model_dir(spark, base)
+    if not path_exists(spark, path):
+        fraud_classifier(spark, base)
+    root = stream_area(spark, base, TABLE, "fraud_model_alerts")
+    past = with_card_history(read_feed(spark, base, TABLE))
+    features = fraud_features(
+        past, F.floor(F.col("t") / 1_000_000), F.floor(F.col("prev_t") / 1_000_000),
+        F.try_divide("sum_latitude", "positions"), F.try_divide("sum_longitude", "positions"), F.col("prior_payments"))
+    probability = positive_probability()
+    scored = PipelineModel.load(path).transform(features).select(
+        "payment_id", "card_id", probability.alias("fraud_probability"),
+        (probability > ALERT_PROBABILITY).cast("int").alias("is_alert"))
+    with rocksdb_state(spark):
+        run_available(scored.writeStream.option("path", f"{root}/scores"), f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/scores")
 
 
 # --- jobs over a source folder --------------------------------------------------------------
@@ -169,6 +172,10 @@ def geo_inconsistent_job(spark, base):
     return geo_inconsistent(spark, base)
 
 
+def fraud_model_alerts_job(spark, base):
+    return fraud_model_alerts(spark, base)
+
+
 # --- DuckDB statements of the same results (batch definitions) ------------------------------
 
 _UNIQUE = "(SELECT * FROM card_payments QUALIFY row_number() OVER (PARTITION BY payment_id) = 1)"

@@ -8,6 +8,7 @@ the session; the library never invents a machine-local folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -75,3 +76,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet below the shared folder and read back.
+
+    Unlike a checkpoint, the result has a size that the planner can go by when it chooses joins.
+    """
+    path = area(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

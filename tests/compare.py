@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["customer_transactions", "card_payments", "loan_applications", "insurance_claims",
-          "branch_performance", "branch_directory", "claim_register"]
+          "branch_performance", "branch_directory", "claim_register", "claim_payouts", "payment_merchants"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,19 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from finlytics.plans import branches, claims, fraud, ingest, loans, profiling, transactions
+from finlytics.plans import (
+    branches,
+    claims,
+    compromise,
+    fraud,
+    ingest,
+    loans,
+    payouts,
+    profiling,
+    quality_audit,
+    retention,
+    transactions,
+)
 from finlytics.streaming import payments as payment_streams
 from finlytics.streaming import transactions as transaction_streams
 from tests.compare import assert_same_rows, duck
@@ -22,7 +34,7 @@ EXTRA = {
 def _pairs():
     out = []
     for mod in (transactions, loans, fraud, claims, branches, ingest, profiling, payment_streams,
-                transaction_streams):
+                transaction_streams, payouts, compromise, retention, quality_audit):
         for name in dir(mod):
             if not name.endswith("_SQL") or name.startswith("_"):
                 continue
