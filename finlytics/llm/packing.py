@@ -16,8 +16,9 @@ end is cut at powers of two, so that no sequence needs padding.
 3. Each document is cut where windows and sequences end.
 
 A document is its text's tokens and an end mark; null or empty text is the end mark alone. Rows
-that repeat a document are packed each. Documents without a source share a queue, and so do
-the sources beyond the ``QUEUES`` largest.
+that repeat a document are packed each. The mark ``<|endoftext|>`` in a text is one token.
+Documents without a source are a source of their own. The sources beyond the ``QUEUES`` largest
+share a queue, in which each of them is spread evenly, so that windows hold them in proportion.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlytics.llm.storage import chunks, saved, table
@@ -43,9 +44,11 @@ LENGTH = 1024
 WINDOW = 64 * LENGTH
 QUEUES = 1000
 END = 0
+#: A mark that is one token wherever it stands; its id follows those of the vocabulary's ranks.
+MARK = "<|endoftext|>"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose tokens a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 1 << 17
 #: A blank that does not begin a token of its own: white space on both sides, or at the end.
 _JOINED_BLANK = re.compile(r"\s \s|\s \Z")
 
@@ -66,8 +69,9 @@ def encoder(ranks: bytes) -> Callable[[str], bytes]:
 
     pairs = (line.split() for line in ranks.splitlines() if line)
     by_bytes = {base64.b64decode(piece): int(rank) for piece, rank in pairs}
-    if len(by_bytes) > 1 << 16:
-        raise ValueError("the vocabulary has more than 65536 tokens")
+    if len(by_bytes) >= 1 << 16:
+        raise ValueError("the vocabulary has more than 65535 tokens")
+    mark = array("H", [len(by_bytes)]).tobytes()
     plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=by_bytes,
                               special_tokens={}).encode_ordinary
 
@@ -81,6 +85,9 @@ def encoder(ranks: bytes) -> Callable[[str], bytes]:
     words = Words()
 
     def encode(text: str) -> bytes:
+        return mark.join(map(between_marks, text.split(MARK)))
+
+    def between_marks(text: str) -> bytes:
         if _JOINED_BLANK.search(text):
             return array("H", plain(text)).tobytes()
         first, *rest = text.split(" ")
@@ -102,33 +109,54 @@ def tokenise(docs: DataFrame, ranks_file: str) -> DataFrame:
         encode, part = encoder(ranks.value), TaskContext.get().partitionId()
         end = array("H", [END]).tobytes()
         for number, rows in enumerate(chunks(batches)):
-            served: dict[str | None, int] = {}
+            served: dict[str, int] = {}
             ids, before = [], []
-            for text, source in zip(rows["text"].to_pylist(), rows["source"].to_pylist()):
+            for text, key in zip(rows["text"].to_pylist(), rows["key"].to_pylist()):
                 ids.append(encode(text or "") + end)
-                before.append(served.get(source, 0))
-                served[source] = before[-1] + len(ids[-1]) // 2
+                before.append(served.get(key, 0))
+                served[key] = before[-1] + len(ids[-1]) // 2
             yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], rows["source"], pa.array([part << 32 | number] * len(ids), pa.int64()),
+                [rows["doc_id"], rows["key"], pa.array([part << 32 | number] * len(ids), pa.int64()),
                  pa.array(before, pa.int64()), pa.array([len(x) // 2 for x in ids], pa.int64()),
                  pa.array(ids, pa.binary())],
-                names=["doc_id", "source", "slice", "before", "doc_tokens", "ids"])
+                names=["doc_id", "key", "slice", "before", "doc_tokens", "ids"])
+
+    schema = "doc_id long, key string, slice long, before long, doc_tokens long, ids binary"
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
+    return saved(docs.select("doc_id", key, "text").mapInArrow(run, schema), "tokens")
+
 
-    schema = "doc_id long, source string, slice long, before long, doc_tokens long, ids binary"
-    return saved(docs.select("doc_id", "source", "text").mapInArrow(run, schema), "tokens")
+def _with_sum_before(rows: DataFrame, key: str, part: Column, name: str, *order: str) -> DataFrame:
+    """``rows`` with the sum of ``n`` over the rows of the same key that come before.
+
+    Rows are ordered by ``part``, then by ``order``. Parts are summed first, so that no task has
+    to put all rows of a key in order.
+    """
+    rows = rows.withColumn("part", part)
+    parts = Window.partitionBy(key).orderBy("part")
+    earlier = rows.groupBy(key, "part").agg(F.sum("n").alias("own")).select(
+        key, "part", (F.sum("own").over(parts) - F.col("own")).alias("earlier"))
+    inside = F.sum("n").over(Window.partitionBy(key, "part").orderBy(*order)) - F.col("n")
+    return (rows.withColumn("inside", inside).join(earlier, [key, "part"])
+            .withColumn(name, F.col("earlier") + F.col("inside")).drop("part", "earlier", "inside"))
 
 
 def queue_starts(tokens: DataFrame) -> DataFrame:
-    """Queue of each source, and the tokens in it before each slice of input."""
-    slices = tokens.groupBy("source", "slice").agg(F.sum("doc_tokens").alias("n"))
-    order = [F.desc("n"), F.asc_nulls_last("source")]
-    largest = (slices.groupBy("source").agg(F.sum("n").alias("n")).orderBy(*order).limit(QUEUES)
-               .withColumn("queue", F.row_number().over(Window.orderBy(*order)) - 1))
-    placed = (slices.alias("s")
-              .join(largest.alias("q"), F.col("s.source").eqNullSafe(F.col("q.source")), "left")
-              .select("s.source", "slice", "s.n", F.coalesce("queue", F.lit(QUEUES)).alias("queue")))
-    until = Window.partitionBy("queue").orderBy("slice", F.asc_nulls_last("source"))
-    return saved(placed.withColumn("start", F.sum("n").over(until) - F.col("n")), "queue-starts")
+    """Queue of each source (``key``), and the tokens in it before each slice of input."""
+    slices = saved(tokens.groupBy("key", "slice").agg(F.sum("doc_tokens").alias("n")), "source-slices")
+    sources = slices.groupBy("key").agg(F.sum("n").alias("total"))
+    order = [F.desc("total"), F.asc("key")]
+    largest = (sources.orderBy(*order).limit(QUEUES)
+               .select("key", (F.row_number().over(Window.orderBy(*order)) - 1).alias("queue")))
+    placed = saved(_with_sum_before(slices, "key", F.shiftright("slice", 32), "start", "slice")
+                   .join(sources, "key").join(largest, "key", "left"), "source-starts")
+    # A slice of a small source stands where its source's tokens would be if spread evenly.
+    phase = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20)
+    shared = placed.where("queue is null").withColumn("queue", F.lit(QUEUES)).withColumn(
+        "place", (F.col("start") + phase * F.col("n")) / F.col("total")).drop("start")
+    shared = _with_sum_before(shared, "queue", F.floor(F.col("place") * (1 << 16)), "start", "place", "key", "slice")
+    columns = ["key", "slice", "n", "queue", "start"]
+    return saved(placed.where("queue is not null").select(columns).union(shared.select(columns)), "queue-starts")
 
 
 class Layout:
@@ -207,9 +235,8 @@ def pack(docs: DataFrame, ranks_file: str | None = None, with_ids: bool = True)
                 columns + [pa.array(pieces, pa.list_(pa.int32()))] * with_ids, names=names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
-    placed = (tokens.alias("t").join(starts.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source"))
-                                     & (F.col("t.slice") == F.col("s.slice")))
-              .select("doc_id", "queue", (F.col("start") + F.col("before")).alias("at"), "ids"))
+    placed = (tokens.join(starts, ["key", "slice"]).select(
+        "doc_id", "queue", (F.col("start") + F.col("before")).alias("at"), "ids"))
     return placed.mapInArrow(cut, ", ".join(f"{c} {'array<int>' if c == 'ids' else 'long'}" for c in names))
 
 

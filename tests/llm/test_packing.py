@@ -17,7 +17,6 @@ def reference():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -30,7 +29,7 @@ def test_encoding_word_by_word_changes_nothing(reference, text):
 
 
 def test_every_token_is_packed_once(spark, reference):
-    texts = [None, "", "  ", "<|endoftext|> is plain text"] + [prose(i, 3 + 37 * (i % 23)) for i in range(120)]
+    texts = [None, "", "  ", "a mark <|endoftext|> and more"] + [prose(i, 3 + 37 * (i % 23)) for i in range(120)]
     texts += [texts[-1]]
     rows = packing.pack(documents(spark, texts, {7: None})).collect()
     sequences, documents_ = defaultdict(list), defaultdict(list)
@@ -63,5 +62,17 @@ def test_windows_hold_queues_in_proportion():
         assert abs(window[0] - 700) <= 6 and abs(window[1] - 300) <= 6
 
 
+def test_sources_that_share_a_queue_stay_in_proportion(spark, monkeypatch):
+    """Two small sources, one after the other in the input, share the queue of the others."""
+    monkeypatch.setattr(packing, "QUEUES", 1)
+    texts = [prose(i, 60) for i in range(960)]
+    docs = documents(spark, texts, {i: "large" if i % 2 else "early" if i < 480 else "late" for i in range(960)})
+    rows = packing.pack(docs.repartitionByRange(32, "doc_id"), with_ids=False).toPandas()
+    rows["half"] = rows.sequence_id * 2 // (rows.sequence_id.max() + 1)
+    for source in (range(0, 480, 2), range(480, 960, 2), range(1, 960, 2)):
+        sizes = rows[rows.doc_id.isin(source)].groupby("half").length.sum()
+        assert 0.8 < sizes[0] / sizes[1] < 1.25
+
+
 def test_nothing_to_pack(spark):
     assert packing.pack(documents(spark, [])).count() == 0
