@@ -14,7 +14,8 @@ split into blocks.
 The pivots come from a bounded sample of the vectors; they change the speed and never the
 result. Scores are exact for vectors of whole numbers as long as they stay below 2^53. Vectors
 that are null or hold a null or non-finite component take no part; shorter vectors count as
-filled up with zeros.
+filled up with zeros. Rows that share an id count once, with the smallest of their vectors, and
+rows without an id do not count.
 """
 
 from __future__ import annotations
@@ -79,8 +80,7 @@ def _best(k: int, width: int):
             scores[some[:, None] == ids] = -np.inf
             top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             values = np.take_along_axis(scores, top, axis=1)
-            found.append(pd_rows := np.stack([np.repeat(some, top.shape[1]), ids[top].ravel()]))
-            found[-1] = (pd_rows, values.ravel())
+            found.append((np.stack([np.repeat(some, top.shape[1]), ids[top].ravel()]), values.ravel()))
         at = np.concatenate([np.zeros((2, 0), np.int64), *[x for x, _ in found]], axis=1)
         values = np.concatenate([np.zeros(0), *[x for _, x in found]])
         real = values > -np.inf
@@ -95,7 +95,9 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, pivots: int
     Both tables have the columns ``id`` and ``vector`` (array of double). A query does not meet
     the row with its own id.
     """
-    queries, rows = queries.where(finite("vector")), rows.where(finite("vector"))
+    queries, rows = (saved(some.where(F.col("id").isNotNull() & finite("vector")).groupBy("id")
+                           .agg(F.min("vector").alias("vector")), name)
+                     for some, name in ((queries, "query-vectors"), (rows, "candidate-vectors")))
     both = queries.select("vector").union(rows.select("vector"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     sizes = rows.agg(F.max(square)).union(both.agg(F.max(F.size("vector")).cast("double"))).collect()

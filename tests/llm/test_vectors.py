@@ -75,3 +75,10 @@ def test_fewer_rows_than_asked_for(spark, scratch_dir):
     assert [tuple(r) for r in search.top_products_job(spark, base).collect()] == [(0, 1, 1, 256 * 768)]
     empty = stored(spark, f"{scratch_dir}/e", embeddings=embeddings(spark, []))
     assert search.top_products_job(spark, empty).count() == 0
+
+
+def test_repeated_rows_fill_one_rank(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(20)] + [(19, [19.0, 1.0]), (18, [18.0, 1.0])] * 5 + [(None, [99.0, 1.0])]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = search.top_inner_products(table.where("id = 19"), table, 5).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.id) for r in found] == [(19, k, 19 - k) for k in range(1, 6)]
