@@ -12,8 +12,8 @@ of their set bits' codes.
    shingles every part is one shingle, and the least codes suffice to meet any similar set.
 2. Equal keys bring documents together. Keys travel packed by bucket; a key that very many
    documents of a slice share is sent on once, with the documents that share it beside it.
-3. Each document is compared with the smallest one that it meets most often, which settles
-   copies and most near copies, and connected components are formed.
+3. Only the first of the documents with equal sets goes on. It is compared with the smallest one
+   that it meets most often, which settles most near copies, and connected components are formed.
 4. Where documents that meet are still in different components, short sketches tell how near
    they can be. Each document is compared with the nearest one, and components are formed anew.
 5. Of the documents that meet and are still apart, all pairs count, one for each distinct set.
@@ -33,19 +33,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlytics.operators.graph import connected_components
 from finlytics.llm.parts import meeting_in_parts
 from finlytics.llm.shingles import mixed, shingle_sets
 from finlytics.llm.storage import chunks, saved, table
+from finlytics.operators.graph import connected_components
 
 SMALL = 64
 BUCKET_DOCS = 4000
 #: Keys that a task gathers before it sends them on.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 #: Documents of one slice with the same key from which on only the first travels with the key.
 HOT = 50
 #: Rows of small groups that are compared in one call.
 GROUP_ROWS = 100_000
+#: Sketches that are compared at once.
+COMPARED_BYTES = 8 << 20
 #: From how many rows on, and up to how many documents, overlapping groups are compared as one.
 OVERLAP_ROWS, OVERLAP_DOCS = 2000, 8192
 NO_ID = np.iinfo(np.int64).min
@@ -64,7 +66,8 @@ def part_keys(codes: np.ndarray) -> np.ndarray:
         if 1 << band < SMALL:
             keys.append(mixed(codes[:size - least + 1]))
             continue
-        parts = (codes >> np.uint64(32)) * np.uint64(1 << band) >> np.uint64(32)
+        # Similar sets below twice 1 << band differ in 4/7 of that number at most; 5/8 are parts.
+        parts = (codes >> np.uint64(32)) * np.uint64(5 << band - 3) >> np.uint64(32)
         starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
         bits = np.bitwise_xor.reduceat(mixed(codes + np.uint64(band)), starts)
         keys.append(mixed(bits + parts[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)))
@@ -95,26 +98,28 @@ class _Gathered:
         docs = np.array(self.docs, np.int64).reshape(-1, 3)
         owner = np.repeat(np.arange(len(docs)), [len(k) for k in self.keys])
         keys = np.concatenate([np.zeros(0, np.uint64), *self.keys])
-        bucket = ((keys >> np.uint64(48)) * np.uint64(self.buckets) >> np.uint64(16)).astype(np.int32)
+        bucket = ((keys >> np.uint64(40)) * np.uint64(self.buckets) >> np.uint64(24)).astype(np.int32)
         slots = (keys & np.uint64((1 << 20) - 1)).astype(np.int64)
         hot = (np.bincount(slots, minlength=1 << 20) >= HOT)[slots]
         leads, followers = self._hot(bucket[hot], keys[hot], docs[owner[hot]])
         bucket, keys, owner = bucket[~hot], keys[~hot], owner[~hot]
         order = np.argsort(bucket.astype(np.uint16) if self.buckets <= 1 << 16 else bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(self.buckets + 1))
+        used = np.union1d(bucket, leads["gid"] >> 40)  # only buckets with keys get a row
+        used = used if len(used) else np.zeros(1, np.int64)
+        starts, ends = (np.searchsorted(bucket[order], used, side) for side in ("left", "right"))
         columns: dict[str, list] = {c: [] for c in ("docs", "counts", "keys", "hot", "rest", "sizes")}
-        for b in range(self.buckets):
-            mine = order[ends[b]:ends[b + 1]]
+        for i, b in enumerate(used):
+            mine = order[starts[i]:ends[i]]
             here, counts = np.unique(owner[mine], return_counts=True)
             columns["docs"].append(docs[here].tobytes())
             columns["counts"].append(counts.astype(np.int32).tobytes())
             columns["keys"].append(keys[mine].view(np.uint8).reshape(-1, 8)[:, :5].tobytes())
             columns["hot"].append(leads[leads["gid"] >> 40 == b].tobytes())
-            columns["rest"].append(followers[b::self.buckets].tobytes())
-            columns["sizes"].append(docs[b::self.buckets, :2].tobytes())
-        sketches = [self.sketches[b::self.buckets] for b in range(self.buckets)]
+            columns["rest"].append(followers[i::len(used)].tobytes())
+            columns["sizes"].append(docs[i::len(used)].tobytes())
+        sketches = [self.sketches[i::len(used)] for i in range(len(used))]
         return pa.RecordBatch.from_arrays(
-            [pa.array(range(self.buckets), pa.int64()), *[pa.array(x, pa.binary()) for x in columns.values()],
+            [pa.array(used, pa.int64()), *[pa.array(x, pa.binary()) for x in columns.values()],
              pa.array(sketches, pa.list_(pa.binary()))], names=["bucket", *columns, "sketches"])
 
     @staticmethod
@@ -161,21 +166,21 @@ def _meet(rows: pa.Table) -> pa.Table:
         out["gid"], out["lead"] = (np.repeat(x, counts)[kept] for x in (kind, np.minimum.reduceat(members[:, 0], begins)))
         out["doc"], out["size"], out["same"] = members[kept].T
         rest = np.concatenate([rest, out])
-    sizes = joined("sizes", np.int64).reshape(-1, 2)
+    sizes = joined("sizes", np.int64).reshape(-1, 3)
     nothing = pa.nulls(len(sizes), pa.int64())
     sketches = pa.array([x for some in rows["sketches"].to_pylist() for x in some], pa.binary())
     return pa.concat_tables([
         pa.table({c: pa.array(rest[c]) for c in MEMBER.names} | {"sketch": pa.nulls(len(rest), pa.binary())}),
         pa.table({"gid": nothing, "doc": pa.array(sizes[:, 0]), "lead": nothing,
-                  "size": pa.array(sizes[:, 1]), "same": nothing, "sketch": sketches})])
+                  "size": pa.array(sizes[:, 1]), "same": pa.array(sizes[:, 2]), "sketch": sketches})])
 
 
 def meetings(docs: DataFrame) -> DataFrame:
     """Groups of documents with equal keys, and a row without a group for every document.
 
-    The latter has the document's size and short sketch.
+    The latter has the document's size, the hash of its set, and its short sketch.
     """
-    buckets = int(min(1 << 16, max(8, docs.count() // BUCKET_DOCS)))
+    buckets = int(min(1 << 23, max(8, docs.count() // BUCKET_DOCS)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = _Gathered(buckets)
@@ -218,22 +223,30 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     met = meetings(docs)
-    groups = met.where("gid is not null")
+    each = met.where("gid is null").select("doc", "size", "same", "sketch")
+    named = each.where((F.col("size") > 0) & (F.col("doc") != int(NO_ID)))
+    kinds = named.groupBy("size", "same").agg(F.min("doc").alias("first"))
+    copies = saved(named.join(kinds, ["size", "same"]).select("doc", "first"), "first-copies")
+    groups = saved(
+        met.where("gid is not null").select("gid", "doc", "lead", "size", "same")
+        .join(copies.where("doc = first").select("doc"), "doc")
+        .join(copies.select(F.col("doc").alias("lead"), "first"), "lead")
+        .select("gid", "doc", F.col("first").alias("lead"), "size", "same"), "groups")
     texts = saved(docs.join(groups.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"),
                   "met-texts")
     often = (groups.where("doc <> lead").groupBy("doc", "lead").agg(F.count("*").alias("n"))
              .groupBy("doc").agg(F.max_by("lead", F.struct("n", -F.col("lead"))).alias("b")))
     links = saved(similar_pairs(often.select(F.col("doc").alias("a"), "b"), texts), "links-to-leads")
-    near = _apart(met, connected_components(links), _nearest)
+    near = _apart(groups, each, connected_components(links), _nearest)
     near = (near.select("a", "b", "share").union(near.select("b", "a", "share"))
             .groupBy("a").agg(F.min_by("b", F.struct("share", "b")).alias("b")))
     links = saved(links.union(similar_pairs(near, texts)), "links-to-nearest")
-    rest = _apart(met, connected_components(links), _possible).select("a", "b").distinct()
-    found = connected_components(links.union(similar_pairs(rest, texts))).withColumnRenamed("node", "doc")
-    return (met.where("gid is null").join(found, "doc", "left")
+    rest = _apart(groups, each, connected_components(links), _possible).select("a", "b").distinct()
+    found = connected_components(links.union(similar_pairs(rest, texts))).withColumnRenamed("node", "first")
+    return (each.join(copies, "doc", "left").join(found, "first", "left")
             .select(F.when(F.col("doc") != int(NO_ID), F.col("doc")).alias("doc_id"),
                     F.col("size").alias("n_shingles"),
-                    F.when(F.col("doc") != int(NO_ID), F.coalesce("component", "doc")).alias("component_id")))
+                    F.when(F.col("doc") != int(NO_ID), F.coalesce("component", "first", "doc")).alias("component_id")))
 
 
 def _pairs(ends: np.ndarray, part: np.ndarray, split: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -260,13 +273,42 @@ def _pairs_once(doc: np.ndarray, starts: np.ndarray, part: np.ndarray, split: np
         else:
             met[np.ix_(members, members)] = True
     met |= met.T
-    for k in range(0, len(rows), 256):
-        left, other = np.nonzero(met[k:k + 256])
+    for k in range(0, len(rows), 64):
+        left, other = np.nonzero(met[k:k + 64])
         above = other > left + k
         yield rows[left[above] + k], rows[other[above]]
 
 
-def _possible(rows: pa.Table) -> pa.Table:
+class _Sketches:
+    """Short sketches of some documents, each held once, and their distances."""
+
+    def __init__(self, docs: np.ndarray, sketches: list[bytes]):
+        order = np.argsort(docs)
+        self.docs, lengths = docs[order], np.fromiter(map(len, sketches), np.int64, len(sketches))[order]
+        self.lengths, self.bits, self.place = lengths, {}, {}
+        for length in np.unique(lengths).tolist():
+            # Sizes that may be similar have sketches of equal length, or one is twice the other.
+            members = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+            self.place[length] = np.zeros(len(lengths), np.int64)
+            self.place[length][members] = np.arange(len(members))
+            self.bits[length] = np.empty((len(members), length // 8), np.uint64)
+            for row, k in zip(self.bits[length], order[members].tolist()):
+                np.bitwise_xor.reduce(np.frombuffer(sketches[k], np.uint64).reshape(-1, length // 8), axis=0, out=row)
+
+    def distances(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Hamming distances of pairs of documents, whatever their number in bounded memory."""
+        a, b = np.searchsorted(self.docs, a), np.searchsorted(self.docs, b)
+        common, distances = np.minimum(self.lengths[a], self.lengths[b]), np.zeros(len(a), np.int64)
+        for length in np.unique(common).tolist():
+            pairs, at_once = np.flatnonzero(common == length), max(1, COMPARED_BYTES // length)
+            for start in range(0, len(pairs), at_once):
+                some = pairs[start:start + at_once]
+                x, y = (self.bits[length][self.place[length][k[some]]] for k in (a, b))
+                distances[some] = np.bitwise_count(np.bitwise_xor(x, y, out=x)).sum(axis=1, dtype=np.int64)
+        return distances
+
+
+def _possible(rows: pa.Table, sketches: pa.Table) -> pa.Table:
     """Pairs of the same group in different components that sizes and short sketches allow.
 
     With each pair goes the distance of the sketches, as a share of both sizes together.
@@ -277,16 +319,7 @@ def _possible(rows: pa.Table) -> pa.Table:
     new_home = np.append(True, home[1:] != home[:-1])
     new_group = new_home | np.append(True, (gid[1:] != gid[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1]))
     homes, groups = (np.append(np.flatnonzero(x), len(doc)) for x in (new_home, new_group))
-    split, sketches = i != j, rows["sketch"].to_pylist()
-    lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
-    bits, place = {}, {}
-    for length in np.unique(lengths):
-        # Sizes that may be similar have sketches of equal length, or one is twice the other.
-        members = np.flatnonzero((lengths == length) | (lengths == 2 * length))
-        place[length] = np.zeros(len(lengths), np.int64)
-        place[length][members] = np.arange(len(members))
-        bits[length] = np.stack([np.bitwise_xor.reduce(
-            np.frombuffer(sketches[k], np.uint64).reshape(-1, length // 8), axis=0) for k in members])
+    split, short = i != j, _Sketches(sketches["doc"].to_numpy(), sketches["sketch"].to_pylist())
     pairs, shares = [np.zeros((2, 0), np.int64)], [np.zeros(0)]
 
     def judge(first: int, candidates: Iterator) -> None:
@@ -295,14 +328,10 @@ def _possible(rows: pa.Table) -> pa.Table:
             low, high = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
             fits = (component[a] != component[b]) & (4 * low >= 3 * high)
             a, b = a[fits], b[fits]
-            common, distance = np.minimum(lengths[a], lengths[b]), np.zeros(len(a), np.int64)
-            for length in np.unique(common):
-                these = common == length
-                x, y = (bits[length][place[length][k[these]]] for k in (a, b))
-                distance[these] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-            near = 7 * distance <= size[a] + size[b]
+            both, distance = size[a] + size[b], short.distances(doc[a], doc[b])
+            near = 7 * distance <= both
             pairs.append(np.stack([doc[a[near]], doc[b[near]]]))
-            shares.append(distance[near] / (size[a[near]] + size[b[near]]))
+            shares.append(distance[near] / both[near])
 
     for a, b in zip(homes[:-1], homes[1:]):
         inside = groups[np.searchsorted(groups, a):np.searchsorted(groups, b) + 1] - a
@@ -314,18 +343,18 @@ def _possible(rows: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b, "share": np.concatenate(shares)[once]})
 
 
-def _nearest(rows: pa.Table) -> pa.Table:
+def _nearest(rows: pa.Table, sketches: pa.Table) -> pa.Table:
     """Of the possible pairs, the nearest one of each document."""
-    pairs = _possible(rows)
+    pairs = _possible(rows, sketches)
     a, b, share = (pairs[c].to_numpy() for c in pairs.column_names)
     order = np.lexsort((np.append(b, a), np.append(share, share)))
     _, first = np.unique(np.append(a, b)[order], return_index=True)
     return pairs.take(pa.array(np.unique(order[first] % max(len(a), 1))))
 
 
-def _apart(met: DataFrame, components: DataFrame, choose) -> DataFrame:
+def _apart(groups: DataFrame, each: DataFrame, components: DataFrame, choose) -> DataFrame:
     """Pairs that ``choose`` takes from the documents that meet and are in different components."""
-    placed = (met.where("gid is not null").select("gid", "doc", "size", "same")
+    placed = (groups.select("gid", "doc", "size", "same")
               .join(components.withColumnRenamed("node", "doc"), "doc", "left")
               .withColumn("component", F.coalesce("component", "doc")))
     open_groups = (placed.groupBy("gid").agg(F.min_by("component", "doc").alias("home"),
@@ -335,12 +364,16 @@ def _apart(met: DataFrame, components: DataFrame, choose) -> DataFrame:
     # hold the same pairs.
     sets = (placed.join(open_groups, "gid").groupBy("home", "gid", "component", "size", "same")
             .agg(F.min("doc").alias("doc")))
-    sketches = met.where("gid is null").groupBy("doc").agg(F.first("sketch").alias("sketch"))
-    rows = saved(sets.join(sketches, "doc"), "open-groups")
+    # A home with very many rows is split by group. Its tasks may then find the same pair.
+    homes = sets.groupBy("home").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("splits"))
+    rows = saved(sets.join(homes, "home"), "open-groups")
     tasks = F.lit(max(1, rows.count() // GROUP_ROWS))
-    return saved(meeting_in_parts(rows, "gid", "doc")
-                 .groupBy(F.pmod(F.xxhash64("home", "i", "j"), tasks).alias("task"))
-                 .applyInArrow(choose, "a long, b long, share double"), "possible-pairs")
+    dealt = saved(meeting_in_parts(rows, "gid", "doc").withColumn("task", F.pmod(F.xxhash64(
+        "home", "i", "j", F.pmod(F.xxhash64("gid"), "splits")), tasks)).drop("splits"), "dealt-groups")
+    sketches = (dealt.select(F.col("task").alias("task"), F.col("doc").alias("doc")).distinct()
+                .join(each.groupBy("doc").agg(F.first("sketch").alias("sketch")), "doc"))
+    return saved(dealt.groupBy("task").cogroup(sketches.groupBy("task")).applyInArrow(
+        choose, "a long, b long, share double"), "possible-pairs")
 
 
 def near_duplicate_job(spark: SparkSession, base: str) -> DataFrame:
