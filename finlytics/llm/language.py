@@ -31,6 +31,8 @@ from finlytics.llm.storage import CHUNK_BYTES, table
 
 UNKNOWN = "und"
 BLOCK = 24
+#: Words of equal length that are scored at once.
+WORDS = 1 << 13
 #: Probability of a letter that the vocabulary or a language lacks.
 RARE = 1e-7
 #: Documents per language that the model is fitted on, in expectation.
@@ -123,8 +125,10 @@ def _by_length(words: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     letters = np.frombuffer("".join(blocks).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     starts = np.cumsum(lengths) - lengths
     for length in np.unique(lengths[lengths > 0]):
-        rows = np.flatnonzero(lengths == length)
-        yield places[rows], letters[starts[rows, None] + np.arange(length)].astype(np.uint64)
+        members = np.flatnonzero(lengths == length)
+        for first in range(0, len(members), WORDS):
+            rows = members[first:first + WORDS]
+            yield places[rows], letters[starts[rows, None] + np.arange(length)].astype(np.uint64)
 
 
 def fit(pieces: list[str], counts: pd.DataFrame, rounds: int = 3) -> LanguageModel:

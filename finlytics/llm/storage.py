@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from finlytics.workspace import area
 
 #: Text handled at once by a Python task, so that its arrays stay small whatever the batch.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
