@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finlytics.workspace import stored
+
 
 def dedupe_on_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per key, for feeds whose repeated keys are exact copies (replays).
@@ -38,3 +40,19 @@ def with_share_of_total(grouped: DataFrame, part: str, share: str,
     return joined.withColumn(
         share, F.round(F.try_divide(F.col(part) * F.lit(100), F.col("_total")), digits).cast("double")
     ).drop("_k", "_total")
+
+
+def with_global_rank(df: DataFrame, order: Sequence[str], place: str, total: str) -> DataFrame:
+    """Number all rows from 0 in ``order``, a total order, and add how many there are.
+
+    Rows are dealt into ranges that tasks sort on their own; only the ranges' sizes are added up
+    in one place.
+    """
+    ranges = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_size"))
+    until = Window.orderBy("_range")
+    offsets = sizes.select("_range", (F.sum("_size").over(until) - F.col("_size")).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy()).alias(total))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranges.withColumn("_within", within).join(offsets, "_range")
+            .withColumn(place, F.col("_offset") + F.col("_within") - 1).drop("_range", "_within", "_offset"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlytics.functions.money import as_decimal, exact_sum, mean_half_up, round_half_up, sum_half_up
@@ -218,6 +218,27 @@ def staff_productivity(directory: DataFrame, txns: DataFrame, lines: DataFrame)
     )
 
 
+def profit_gaps(lines: DataFrame) -> DataFrame:
+    """Each branch's profit per product against what all other branches earn on the same revenue.
+
+    The margin of the others is the product's total without the branch. NULL where no other branch
+    sells the product or where the others have no revenue. The window runs over a row per branch.
+    """
+    per = lines.dropna(subset=["Branch_Name", "Product_Type", "Revenue", "Profit"]).groupBy(
+        F.trim("Branch_Name").alias("Branch_Name"), "Product_Type").agg(
+        exact_sum("Revenue").alias("_revenue"), exact_sum("Profit").alias("_profit"))
+    product = Window.partitionBy("Product_Type")
+
+    def others(column: str) -> Column:
+        return (F.sum(column).over(product) - F.col(column)).cast("double")
+
+    margin = F.try_divide(others("_profit"), others("_revenue"))
+    gap = F.col("_profit").cast("double") - F.col("peer_margin") * F.col("_revenue").cast("double")
+    return per.withColumn("peer_margin", margin).select(
+        "Branch_Name", "Product_Type", round_half_up("_revenue").alias("revenue"), round_half_up("_profit").alias("profit"),
+        "peer_margin", round_half_up(gap).alias("profit_gap"))
+
+
 # --- jobs over a source folder --------------------------------------------------------------
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -286,6 +307,10 @@ def staff_productivity_job(spark, base):
                               read_source(spark, base, "customer_transactions"), _lines(spark, base))
 
 
+def profit_gaps_job(spark, base):
+    return profit_gaps(read_source(spark, base, TABLE))
+
+
 def performance_review_job(spark: SparkSession, base: str) -> DataFrame:
     """Grade every branch; first reports NULLs per input column (one pass) to the log."""
     lines = _lines(spark, base)
@@ -396,3 +421,13 @@ SELECT branch_id, Branch_Name, Region, Branch_Status, Staff_Count, active AS act
        {dquot('active', 'staff')} AS customers_per_staff
 FROM j
 """
+PROFIT_GAPS_SQL = """
+WITH b AS (SELECT trim(Branch_Name) AS Branch_Name, Product_Type, sum(Revenue::DECIMAL(18,2)) AS r, sum(Profit::DECIMAL(18,2)) AS p
+           FROM branch_performance WHERE Branch_Name IS NOT NULL AND Product_Type IS NOT NULL
+           AND Revenue IS NOT NULL AND Profit IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT a.*, (SELECT sum(c.p)::DOUBLE / nullif(sum(c.r), 0)::DOUBLE FROM b c
+                   WHERE c.Product_Type = a.Product_Type AND c.Branch_Name <> a.Branch_Name) AS m FROM b a)
+SELECT Branch_Name, Product_Type, r::DOUBLE AS revenue, p::DOUBLE AS profit, m AS peer_margin,
+       round(p::DOUBLE - m * r::DOUBLE, 2) AS profit_gap
+FROM o
+"""

@@ -165,11 +165,11 @@ def lr_drivers(spark: SparkSession, base: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def model_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Score every loan with the saved logistic model and write the scores (overwrite).
+def scored_loans(spark: SparkSession, base: str) -> DataFrame:
+    """Every loan with its ``default_probability`` from the saved logistic model.
 
-    Loans with a NULL feature or a category the model never saw get NULL scores. The model is
-    loaded, not refitted; if none was saved for this source yet, the modeling job runs first.
+    Loans with a NULL feature or a category the model never saw get NULL. The model is loaded, not
+    refitted; if none was saved for this source yet, the modeling job runs first.
     """
     path = loan_model_dir(spark, base, MODEL_NAMES["logistic_regression"])
     if not path_exists(spark, path):
@@ -183,11 +183,14 @@ def model_scoring(spark: SparkSession, base: str, out: str | None = None) -> Dat
     complete = F.lit(True)
     for c in NUMERIC_FEATURES:
         complete = complete & F.col(c).isNotNull()
-    usable = (known & complete)
-    scored = model.transform(loans.withColumn("_usable", usable))
-    prob = F.when(F.col("_usable"), positive_probability())
-    result = scored.select("loan_id", prob.alias("default_probability"),
-                           F.when(F.col("_usable"), (prob > 0.5).cast("int")).alias("prediction"))
+    scored = model.transform(loans.withColumn("_usable", known & complete))
+    return scored.select(*loans.columns, F.when(F.col("_usable"), positive_probability()).alias("default_probability"))
+
+
+def model_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Score every loan with the saved logistic model and write the scores (overwrite)."""
+    result = scored_loans(spark, base).select(
+        "loan_id", "default_probability", (F.col("default_probability") > 0.5).cast("int").alias("prediction"))
     out = out or area(spark, "tables", "loan_default_scores", source_tag(spark, source_path(base, LOAN_TABLE)))
     result.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

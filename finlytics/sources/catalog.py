@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finlytics.workspace import path_exists
+from finlytics.sources.tables import source_path
+from finlytics.workspace import CATALOG, path_exists, source_tag
 
 
 def publish(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -24,6 +27,24 @@ def publish(df: DataFrame, name: str, path: str | None = None, fmt: str = "parqu
     return spark.table(name)
 
 
+def register_sources(spark: SparkSession, base: str, names: Iterable[str]) -> str:
+    """Enter the source tables of a folder into a catalog database, and return that as a base.
+
+    The data stay where they are. A base that is a database already is returned as it is.
+    """
+    if base.startswith(CATALOG):
+        return base
+    database = f"sources_{source_tag(spark, base)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in names:
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=source_path(base, name), source="parquet")
+    return f"{CATALOG}{database}"
+
+
 #: Folders that a merged table is spread over, and the column that names them.
 KEY_PARTITIONS = 64
 PARTITION = "key_partition"

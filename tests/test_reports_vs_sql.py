@@ -6,18 +6,22 @@ import pandas as pd
 import pytest
 
 from finlytics.plans import (
+    adhoc,
     branches,
     claims,
     compromise,
     fraud,
+    incidents,
     ingest,
     loans,
     payouts,
     profiling,
     quality_audit,
     retention,
+    scorecard,
     transactions,
 )
+from finlytics.streaming import monitor
 from finlytics.streaming import payments as payment_streams
 from finlytics.streaming import transactions as transaction_streams
 from tests.compare import assert_same_rows, duck
@@ -34,12 +38,13 @@ EXTRA = {
 def _pairs():
     out = []
     for mod in (transactions, loans, fraud, claims, branches, ingest, profiling, payment_streams,
-                transaction_streams, payouts, compromise, retention, quality_audit):
+                transaction_streams, payouts, compromise, retention, quality_audit,
+                adhoc, incidents, scorecard, monitor):
         for name in dir(mod):
             if not name.endswith("_SQL") or name.startswith("_"):
                 continue
             job = EXTRA.get((mod, name), name[:-4].lower() + "_job")
-            if hasattr(mod, job):
+            if getattr(getattr(mod, job, None), "__module__", None) == mod.__name__:
                 out.append(pytest.param(mod, job, name, id=f"{mod.__name__.split('.')[-1]}.{job}"))
     return out
 
