@@ -8,7 +8,8 @@ and the score is the posterior of the best language under equal priors.
 
 The piece probabilities are fitted by expectation maximisation on the word counts of a bounded
 sample of documents with a known language. Words are runs between white space, lower-cased and
-reduced to their letters; words over ``BLOCK`` letters are scored in blocks of that length.
+reduced to their letters. Every word is scored as a whole, however long it is; only the fitting
+takes words over ``BLOCK`` letters in blocks of that length.
 
 A text that is null or has no letter gets language ``und`` and score 0. Ties go to the first
 language in order. Without any labelled document, every text is ``und``.
@@ -30,7 +31,12 @@ from pyspark.sql import functions as F
 from finlytics.llm.storage import CHUNK_BYTES, table
 
 UNKNOWN = "und"
+#: Up to this length, words of equal length are scored together.
 BLOCK = 24
+#: Letters of a longer word whose pieces are looked up at once.
+LETTERS = 1 << 12
+#: What Python's str.split takes for white space.
+BLANKS = r"(?U)[\s\x1c-\x1f]+"
 #: Words of equal length that are scored at once.
 WORDS = 1 << 13
 #: Probability of a letter that the vocabulary or a language lacks.
@@ -72,11 +78,48 @@ class LanguageModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (of letters only) in each language."""
         scores = np.zeros((len(words), len(self.languages)))
-        for members, letters in _by_length(words):
+        for members, letters in _by_length([w if len(w) <= BLOCK else "" for w in words]):
             forward, _ = self._forward(letters)
-            np.add.at(scores, members, np.log(forward[-1]))
+            scores[members] = np.log(forward[-1])
+        for place, word in enumerate(words):
+            if len(word) > BLOCK:
+                scores[place] = self._long_word_score(word)
         return scores
 
+    def _long_word_score(self, word: str) -> np.ndarray:
+        """The forward sum over a whole long word, such as a sentence in a script without blanks.
+
+        Only sums that a piece can still reach are held. They are scaled at every letter, as their
+        product would vanish.
+        """
+        letters = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+        total = np.zeros(len(self.languages))
+        #: Sums after the next letters, as far as a piece reaches.
+        ahead = np.zeros((self.longest + 1, len(self.languages)))
+        ahead[0] = 1
+        for first in range(0, len(letters), LETTERS):
+            starts = min(LETTERS, len(letters) - first)
+            pieces = np.zeros((starts, self.longest, len(self.languages)))
+            code = np.zeros(starts, dtype=np.uint64)
+            for length in range(1, self.longest + 1):
+                code = code[:max(0, len(letters) - first - length + 1)]
+                last = first + length - 1
+                code = code * _STEP + letters[last:last + len(code)] + np.uint64(1)
+                pieces[:len(code), length - 1] = self._prob(self._piece(code), length)
+            for probs in pieces:
+                now = ahead[0].copy()
+                total += np.log(now)
+                ahead[:-1] = ahead[1:] / now
+                ahead[-1] = 0
+                ahead[:-1] += probs
+        return total + np.log(ahead[0])
+
+    def _piece(self, code: np.ndarray) -> np.ndarray:
+        """Places of pieces by code; codes of no piece get the last place."""
+        piece = np.searchsorted(self.codes, code)
+        piece[self.codes[np.minimum(piece, len(self.codes) - 1)] != code] = len(self.codes)
+        return piece
+
     def expected_counts(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, given how often each language has each word."""
         uses = np.zeros_like(self.probs)
@@ -108,8 +151,7 @@ class LanguageModel:
             code = np.zeros(count, dtype=np.uint64)
             for end in range(start + 1, min(start + self.longest, length) + 1):
                 code = code * _STEP + letters[:, end - 1] + np.uint64(1)
-                piece = np.searchsorted(self.codes, code)
-                piece[self.codes[np.minimum(piece, len(self.codes) - 1)] != code] = len(self.codes)
+                piece = self._piece(code)
                 found[start, end] = piece
                 forward[end] += forward[start] * self._prob(piece, end - start)
         return forward, found
@@ -162,7 +204,8 @@ def train(known: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) ->
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     words = (
         known.where(place < share[F.col("lang")])
-        .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+        .select("lang", F.explode(F.split(F.lower("text"), BLANKS)).alias("word"))
+        .select("lang", F.regexp_replace("word", r"\P{L}+", "").alias("word"))
         .where("word <> ''")
         .groupBy("lang", "word").agg(F.count("*").alias("n"))
     )

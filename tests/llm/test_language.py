@@ -65,3 +65,25 @@ def test_long_pieces_count():
     model = language.fit([word, *word], pd.DataFrame({"lang": ["en"], "word": [word], "n": [100]}))
     assert model.word_scores([word])[0, 0] > np.log(0.9)
     assert max(map(len, language.read_pieces(language.vocabulary_path()))) > 7
+
+
+def test_long_words_are_summed_as_a_whole(monkeypatch):
+    """A made-up word of 90 letters, in windows of 7, against the plain sum over all segmentations."""
+    pieces = {"a": 0.2, "b": 0.1, "ab": 0.3, "aba": 0.05, "babab": 0.01}
+    model = language.LanguageModel(["x"], *_pieces(pieces), longest=5)
+    word = "".join(random.Random(3).choice("aab") for _ in range(90))
+    sums = [1.0] + [0.0] * len(word)
+    for end in range(1, len(word) + 1):
+        sums[end] = sum(sums[end - len(p)] * q for p, q in pieces.items() if word[:end].endswith(p))
+    monkeypatch.setattr(language, "LETTERS", 7)
+    assert np.isclose(model.word_scores([word, "ab"])[0, 0], np.log(sums[-1]))
+    assert np.isfinite(model.word_scores(["ab" * 20000])).all()
+
+
+def test_training_and_prediction_cut_words_alike(spark):
+    """In both, "e-mail" is the word "email"."""
+    model = language.train(documents(spark, ["e-mail\u00a0e-mail\x1ce-mail"] * 9, langs=dict.fromkeys(range(9), "en")),
+                           language.vocabulary_path())
+    whole = language.fit(language.read_pieces(language.vocabulary_path()),
+                         pd.DataFrame({"lang": ["en"], "word": ["email"], "n": [27]}))
+    assert np.allclose(model.probs, whole.probs)
