@@ -33,7 +33,9 @@ from finlytics.llm.storage import CHUNK_BYTES, table
 UNKNOWN = "und"
 #: Up to this length, words of equal length are scored together.
 BLOCK = 24
-#: Letters of a longer word whose pieces are looked up at once.
+#: Longer words that are scored together, and their letters in all, unless one word has more.
+LONG_WORDS, LONG_LETTERS = 1 << 8, 1 << 18
+#: Letters of longer words whose pieces are looked up at once.
 LETTERS = 1 << 12
 #: What Python's str.split takes for white space.
 BLANKS = r"(?U)[\s\x1c-\x1f]+"
@@ -81,38 +83,41 @@ class LanguageModel:
         for members, letters in _by_length([w if len(w) <= BLOCK else "" for w in words]):
             forward, _ = self._forward(letters)
             scores[members] = np.log(forward[-1])
-        for place, word in enumerate(words):
-            if len(word) > BLOCK:
-                scores[place] = self._long_word_score(word)
+        for members, letters, lengths in _long_words(words):
+            scores[members] = self._long_word_scores(letters, lengths)
         return scores
 
-    def _long_word_score(self, word: str) -> np.ndarray:
-        """The forward sum over a whole long word, such as a sentence in a script without blanks.
+    def _long_word_scores(self, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Forward sums over whole long words, such as sentences in a script without blanks.
 
         Only sums that a piece can still reach are held. They are scaled at every letter, as their
-        product would vanish.
+        product would vanish. What follows a word's own end in its row has no effect on it.
         """
-        letters = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
-        total = np.zeros(len(self.languages))
+        count, longest = letters.shape
+        scores = np.zeros((count, len(self.languages)))
+        total = np.zeros_like(scores)
         #: Sums after the next letters, as far as a piece reaches.
-        ahead = np.zeros((self.longest + 1, len(self.languages)))
+        ahead = np.zeros((self.longest + 1, *scores.shape))
         ahead[0] = 1
-        for first in range(0, len(letters), LETTERS):
-            starts = min(LETTERS, len(letters) - first)
-            pieces = np.zeros((starts, self.longest, len(self.languages)))
-            code = np.zeros(starts, dtype=np.uint64)
+        step = max(1, LETTERS // count)
+        for first in range(0, longest, step):
+            starts = min(step, longest - first)
+            pieces = np.zeros((starts, self.longest, *scores.shape))
+            code = np.zeros((count, starts), dtype=np.uint64)
             for length in range(1, self.longest + 1):
-                code = code[:max(0, len(letters) - first - length + 1)]
                 last = first + length - 1
-                code = code * _STEP + letters[last:last + len(code)] + np.uint64(1)
-                pieces[:len(code), length - 1] = self._prob(self._piece(code), length)
-            for probs in pieces:
+                code = code[:, :max(0, longest - last)]
+                code = code * _STEP + letters[:, last:last + code.shape[1]] + np.uint64(1)
+                pieces[:code.shape[1], length - 1] = self._prob(self._piece(code.T), length)
+            for place, probs in enumerate(pieces, first + 1):
                 now = ahead[0].copy()
                 total += np.log(now)
                 ahead[:-1] = ahead[1:] / now
-                ahead[-1] = 0
                 ahead[:-1] += probs
-        return total + np.log(ahead[0])
+                ended = lengths == place
+                if ended.any():
+                    scores[ended] = total[ended] + np.log(ahead[0][ended])
+        return scores
 
     def _piece(self, code: np.ndarray) -> np.ndarray:
         """Places of pieces by code; codes of no piece get the last place."""
@@ -157,6 +162,19 @@ class LanguageModel:
         return forward, found
 
 
+def _long_words(words: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The words over ``BLOCK`` letters in groups of like length: places, letters and lengths."""
+    places = sorted((i for i, w in enumerate(words) if len(w) > BLOCK), key=lambda i: len(words[i]))
+    while places:
+        count = 1
+        while count < min(len(places), LONG_WORDS) and (count + 1) * len(words[places[count]]) <= LONG_LETTERS:
+            count += 1
+        members, places = places[:count], places[count:]
+        lengths = np.array([len(words[i]) for i in members])
+        text = "".join(words[i].ljust(lengths[-1]) for i in members).encode("utf-32-le", "surrogatepass")
+        yield np.array(members), np.frombuffer(text, dtype=np.uint32).reshape(count, -1).astype(np.uint64), lengths
+
+
 def _by_length(words: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     """Blocks of words of equal length: the words' places and a matrix of their letters."""
     places, blocks = np.arange(len(words)), words

@@ -76,7 +76,8 @@ def test_long_words_are_summed_as_a_whole(monkeypatch):
     for end in range(1, len(word) + 1):
         sums[end] = sum(sums[end - len(p)] * q for p, q in pieces.items() if word[:end].endswith(p))
     monkeypatch.setattr(language, "LETTERS", 7)
-    assert np.isclose(model.word_scores([word, "ab"])[0, 0], np.log(sums[-1]))
+    found = model.word_scores([word, "ab", word[:30], word[:89], word[:30]])[:, 0]
+    assert np.allclose(found[[0, 2, 3, 4]], np.log([sums[i] for i in (90, 30, 89, 30)]))
     assert np.isfinite(model.word_scores(["ab" * 20000])).all()
 
 
