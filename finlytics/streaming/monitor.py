@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from finlytics.functions.geo import haversine_km
 from finlytics.plans.fraud import ALERT_SCORE, risk_score_expr
 from finlytics.streaming.common import read_feed, stream_area
-from finlytics.streaming.history import rocksdb_state
+from finlytics.streaming.history import by_card, rocksdb_state
 from finlytics.streaming.payments import GEO_MIN_KM, GEO_MIN_KMH, TABLE
 
 # Spark checks stateful processors in a process that may not find the application's modules, so
@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HOUR = 3_600_000_000
 STATE = "last_t long, second_last_t long, place_t long, place_latitude double, place_longitude double"
 WATCHED = ("payment_id long, card_id long, score double, t long, latitude double, longitude double, "
-           f"arrived_at timestamp, {STATE}")
+           f"arrived long, {STATE}")
 _Watched = Row(*[column.split()[0] for column in WATCHED.split(", ")])
 
 
@@ -40,8 +40,8 @@ class LatestArrivals(StatefulProcessor):
 
     def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
         before = tuple(self.card.get()) if self.card.exists() else (None,) * 5
-        for row in sorted(rows, key=lambda r: (r.received_at, r.payment_id)):
-            yield _Watched(row.payment_id, key[0], row.score, row.t, row.latitude, row.longitude, row.arrived_at, *before)
+        for row in sorted(rows, key=lambda r: (r.received, r.payment_id)):
+            yield _Watched(row.payment_id, key[0], row.score, row.t, row.latitude, row.longitude, row.arrived, *before)
             if row.t is not None:
                 placed = row.latitude is not None and row.longitude is not None
                 before = (row.t, before[0], *((row.t, row.latitude, row.longitude) if placed else before[2:]))
@@ -58,10 +58,11 @@ def judged_payments(feed: DataFrame) -> DataFrame:
     - ``is_burst``: this payment and the card's last two arrivals lie within an hour.
     - ``is_journey``: nobody travels that fast from the card's last known position.
     """
-    watched = (feed.dropDuplicates(["payment_id"])
-               .select("payment_id", "card_id", risk_score_expr().alias("score"), F.unix_micros("transaction_time").alias("t"),
-                       "latitude", "longitude", "received_at", "arrived_at")
-               .groupBy("card_id").transformWithState(LatestArrivals(), WATCHED, "Append", "None"))
+    # Times travel as numbers, which Python takes up much faster than timestamps.
+    watched = by_card(feed.dropDuplicates(["payment_id"]).select(
+        "payment_id", "card_id", risk_score_expr().alias("score"), F.unix_micros("transaction_time").alias("t"),
+        "latitude", "longitude", F.unix_micros("received_at").alias("received"),
+        F.unix_micros("arrived_at").alias("arrived")), LatestArrivals(), WATCHED)
     times = [F.col(c) for c in ("t", "last_t", "second_last_t")]
     burst = F.col("second_last_t").isNotNull() & (F.greatest(*times) - F.least(*times) <= HOUR)
     distance = haversine_km(F.col("place_latitude"), F.col("place_longitude"), F.col("latitude"), F.col("longitude"))
@@ -69,7 +70,7 @@ def judged_payments(feed: DataFrame) -> DataFrame:
     journey = (distance > GEO_MIN_KM) & ((hours == 0) | (distance > hours * GEO_MIN_KMH))
     flags = {"is_high_value": F.col("score") >= ALERT_SCORE, "is_burst": F.col("t").isNotNull() & burst, "is_journey": journey}
     return watched.select("payment_id", "card_id", *[
-        F.coalesce(flag.cast("int"), F.lit(0)).alias(name) for name, flag in flags.items()], "arrived_at").where(
+        F.coalesce(flag.cast("int"), F.lit(0)).alias(name) for name, flag in flags.items()], F.timestamp_micros("arrived").alias("arrived_at")).where(
         "is_high_value + is_burst + is_journey > 0")
 
 
@@ -79,7 +80,7 @@ def watch_payments(spark: SparkSession, base: str, every: str = "1 second") -> S
     New files of the feed are taken up ``every`` so often. Each alert is stored exactly once, also
     when the watch is broken off and started again.
     """
-    root = stream_area(spark, base, TABLE, "fraud_monitor")
+    root = stream_area(spark, base, TABLE, "fraud_watch")
     feed = read_feed(spark, base, TABLE).withColumn("arrived_at", F.col("_metadata.file_modification_time"))
     writer = judged_payments(feed).writeStream.option("path", f"{root}/alerts").option(
         "checkpointLocation", f"{root}/checkpoint").trigger(processingTime=every)
@@ -92,7 +93,7 @@ def fraud_alerts(spark: SparkSession, base: str) -> DataFrame:
 
     Payments that were there before the watch began have waited for it, so their delay is long.
     """
-    alerts = spark.read.parquet(f"{stream_area(spark, base, TABLE, 'fraud_monitor')}/alerts")
+    alerts = spark.read.parquet(f"{stream_area(spark, base, TABLE, 'fraud_watch')}/alerts")
     delay = (F.unix_millis(F.col("_metadata.file_modification_time")) - F.unix_millis("arrived_at")) / 1000
     return alerts.select("payment_id", "card_id", "is_high_value", "is_burst", "is_journey", delay.alias("delay_s"))
 

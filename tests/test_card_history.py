@@ -9,7 +9,7 @@ import pandas as pd
 
 from finlytics.operators.metrics import exact_auc
 from finlytics.streaming import payments as streams
-from finlytics.streaming.history import DAY, CardHistory
+from finlytics.streaming.history import DAY, HISTORY, NO_TIME, CardGroup, CardHistory
 from tests.test_streaming import _deliver, _split_feed
 
 
@@ -80,6 +80,27 @@ def test_history_equals_a_search_through_earlier_arrivals():
     assert all(last[b[1]].prev_payment_id == a[1] for a, b in zip(order, order[1:]))
 
 
+def test_cards_of_a_group_share_stored_state_and_nothing_else():
+    """Made-up payments of 30 cards: each card is judged as if alone, and weeks are stored once for all."""
+    columns, cards = [column.split()[0] for column in HISTORY.split(", ")], {c: _payments(c)[:40] for c in range(30)}
+    handle, alone, together = _Handle(), [], []
+    for card, payments in cards.items():
+        processor = CardHistory(judge_again=True)
+        processor.init(_Handle())
+        for part in (payments[:25], payments[25:]):
+            alone += processor.handleInputRows((card,), iter(part), None)
+    for part in (slice(0, 25), slice(25, None)):
+        group = CardGroup(CardHistory(judge_again=True), columns)
+        group.init(handle)
+        frame = pd.DataFrame([{**vars(p), "card_id": c, "t": NO_TIME if p.t is None else p.t}
+                              for c, payments in cards.items() for p in payments[part]])
+        for found in group.handleInputRows((0,), iter([frame[:300], frame[300:]]), None):
+            together += found.itertuples(index=False, name=None)
+    assert sorted(map(str, together)) == sorted(str(tuple(row)) for row in alone)
+    days = {p.t // DAY // 7 for payments in cards.values() for p in payments if p.t is not None}
+    assert len(handle.states["weeks"]) <= len(days) + 1
+
+
 def test_model_alerts_come_once_and_find_fraud(spark, sf001, scratch_dir):
     folder, files = _split_feed(spark, sf001, "card_payments", scratch_dir, 3, "received_at")
     _deliver(folder, files, 0, 2)
