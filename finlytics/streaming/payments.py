@@ -111,7 +111,7 @@ def geo_inconsistent(spark: SparkSession, base: str) -> DataFrame:
     sink holds every payment that was impossible when it arrived and all later judgements; the
     last one counts.
     """
-    root = stream_area(spark, base, TABLE, "geo_inconsistent")
+    root = stream_area(spark, base, TABLE, "impossible_travel")
     feed = read_feed(spark, base, TABLE).dropna(subset=["transaction_time", "latitude", "longitude"])
     distance = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     hours = (F.col("t") - F.col("prev_t")) / 3.6e9
@@ -136,7 +136,7 @@ def fraud_model_alerts(spark: SparkSession, base: str) -> DataFrame:
     path = fraud_model_dir(spark, base)
     if not path_exists(spark, path):
         fraud_classifier(spark, base)
-    root = stream_area(spark, base, TABLE, "fraud_model_alerts")
+    root = stream_area(spark, base, TABLE, "fraud_model_scores")
     past = with_card_history(read_feed(spark, base, TABLE))
     features = fraud_features(
         past, F.floor(F.col("t") / 1_000_000), F.floor(F.col("prev_t") / 1_000_000),
