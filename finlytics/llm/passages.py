@@ -14,7 +14,8 @@ neighbours in that order are compared:
 Names are built from triples of shorter names, level by level. A name is a 64-bit hash and not a
 rank, so it needs no sort of its own. Documents are dealt to blocks. A block settles repeats among
 its own documents and asks for each remaining name once, so a passage in a third of all documents
-costs one row per block. Later copies of a whole text are settled before.
+costs one row per block. Later copies of a whole text are settled before. Texts are shuffled once,
+when they are stored by block; after that only names and answers travel.
 
 Null text is empty. Rows that repeat a doc_id are each judged against smaller ids only, and rows
 without one count as the last. Texts under ``LENGTH`` bytes stay as they are.
@@ -24,18 +25,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlytics.llm.shingles import mixed, text_bytes
-from finlytics.llm.storage import saved, table
+from finlytics.llm.storage import saved, saved_by, table
 
 LENGTH = 50
-SAMPLE = 20
+#: Longer samples are shared by chance less often, but more of them are needed.
+SAMPLE = 32
 WINDOW = LENGTH - SAMPLE + 1
 BLOCK_BYTES = 2 << 20
+#: Text in one file of stored blocks, and the most files.
+FILE_BYTES, MOST_FILES = 8 << 20, 50_000
+#: Texts with more copies lose the later ones before they are dealt to blocks.
+FREQUENT = 1000
 #: Names that are sorted in one task.
-BUCKET_NAMES = 2_000_000
+BUCKET_NAMES = 3_000_000
 LAST = (1 << 63) - 1
 FACTORS = mixed(np.arange(1, 4, dtype=np.uint64)) | np.uint64(1)
 ASKED = "bucket long, block long, docs binary, counts binary, names binary"
@@ -72,8 +78,9 @@ class Block:
         one = self.data.astype(np.uint64) + np.uint64(1)
         three = _named(one, 0, 1, 2)
         nine = _named(three, 0, 3, 6)
-        self.sample = _named(nine, 0, 9, 11)
-        self.name = _named(_named(nine, 0, 9, 18), 0, 23)
+        most = _named(nine, 0, 9, 18)
+        self.sample = _named(most, 0, SAMPLE - 27)
+        self.name = _named(most, 0, LENGTH - 27)
         #: Positions where a whole string of LENGTH bytes begins.
         self.whole = np.arange(len(self.data)) + LENGTH <= self.ends[1:][self.owner]
 
@@ -104,11 +111,12 @@ class Question:
         self.order = np.lexsort((self.first, bucket))
         self.bounds = np.searchsorted(bucket[self.order], np.arange(buckets + 1))
 
-    def rows(self, block: int) -> pa.Table:
+    def rows(self, block: int, with_docs: bool) -> pa.Table:
+        """One row per bucket; the names' documents are told only where their order matters."""
         docs, counts, names = [], [], []
         for a, b in zip(self.bounds[:-1], self.bounds[1:]):
             some = self.order[a:b]
-            who, many = np.unique(self.first[some], return_counts=True)
+            who, many = np.unique(self.first[some] if with_docs else self.first[:0], return_counts=True)
             docs.append(who.tobytes())
             counts.append(many.tobytes())
             names.append(self.names[some].tobytes())
@@ -165,24 +173,33 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), text.alias("text"),
-                       F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
-    hashed = docs.where(F.octet_length("text") >= LENGTH).select("doc_id", "h1", "h2")
-    copies = saved(hashed.join(hashed.groupBy("h1", "h2").agg(F.min("doc_id").alias("first")), ["h1", "h2"])
-                   .where("doc_id > first").select("doc_id", "h1", "h2").distinct(), "later-copies")
-    texts = docs.join(copies, ["doc_id", "h1", "h2"], "left_anti").select("doc_id", "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+                       F.octet_length(text).cast("long").alias("n_bytes"))
+    short, long = docs.where(F.col("n_bytes") < LENGTH), docs.where(F.col("n_bytes") >= LENGTH)
+    long = long.withColumns({"h1": F.xxhash64("text"), "h2": F.xxhash64(F.lit(1), "text")})
+    hashed = long.drop("text")
+    copied = saved(hashed.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                                  F.count("*").alias("n")).where("last > first"), "copied-texts")
+    copies = saved(hashed.join(copied, ["h1", "h2"]).where("doc_id > first").select("doc_id", "n_bytes"), "later-copies")
+    size = sum(sign * (rows.agg(F.sum("n_bytes")).first()[0] or 0) for sign, rows in ((1, hashed), (-1, copies)))
     blocks, buckets = max(1, size // BLOCK_BYTES), int(max(1, size // 8 // BUCKET_NAMES))
-    # Stored once, so that the three passes over the texts do not join them with the copies again.
-    texts = saved(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))), "first-texts")
+    files = int(min(MOST_FILES, size // FILE_BYTES + 1))
+    # Copies meet in one block, where the first stays. Those of frequent texts are too many for a block.
+    frequent = F.broadcast(copied.where(F.col("n") > FREQUENT).select("h1", "h2", "first")).alias("f")
+    later = (F.col("d.h1") == F.col("f.h1")) & (F.col("d.h2") == F.col("f.h2")) & (F.col("doc_id") > F.col("first"))
+    texts = (long.alias("d").join(frequent, later, "left_anti")
+             .withColumn("block", F.pmod("h1", F.lit(blocks))).repartition(files, "block")
+             .withColumn("first", F.min("doc_id").over(Window.partitionBy("block", "h1", "h2")))
+             .where("doc_id = first").select("doc_id", "text", "block"))
+    texts = saved_by(texts, "block", files, "first_texts")
 
     def ask_samples(rows: pa.Table) -> pa.Table:
         block = Block(rows)
-        return Question(block, block.sampled(), block.sample, buckets).rows(rows["block"][0].as_py())
+        return Question(block, block.sampled(), block.sample, buckets).rows(rows["block"][0].as_py(), False)
 
     def ask_suspects(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rows)
         suspects = block.suspects(_shared_samples(block, answers, buckets))
-        return Question(block, suspects, block.name, buckets).rows(rows["block"][0].as_py())
+        return Question(block, suspects, block.name, buckets).rows(rows["block"][0].as_py(), True)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rows)
@@ -214,10 +231,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     answers = samples.withColumn("step", F.lit(1)).union(suspects.withColumn("step", F.lit(2)))
     kept = grouped.cogroup(answers.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    length = F.octet_length("text").cast("long")
-    whole = docs.join(copies, ["doc_id", "h1", "h2"]).select(
-        "doc_id", length, length, F.lit(1).cast("long"), F.lit("").cast("binary"))
-    return kept.union(whole).withColumn("doc_id", F.when(F.col("doc_id") != LAST, F.col("doc_id")))
+    none = F.lit(0).cast("long")
+    whole = copies.select("doc_id", "n_bytes", "n_bytes", F.lit(1).cast("long"), F.lit("").cast("binary"))
+    rest = short.select("doc_id", "n_bytes", none, none, F.col("text").cast("binary"))
+    return kept.union(whole).union(rest).withColumn("doc_id", F.when(F.col("doc_id") != LAST, F.col("doc_id")))
 
 
 def repeated_passage_job(spark: SparkSession, base: str) -> DataFrame:

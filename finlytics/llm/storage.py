@@ -27,6 +27,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, parts: int, name: str) -> DataFrame:
+    """Like ``saved``, in ``parts`` buckets by a hash of the column ``key``.
+
+    ``df`` comes from ``repartition(parts, key)``, so that each bucket is one file. Grouping or
+    joining the result by ``key`` reads it where it lies and shuffles only the other side. The
+    catalog knows the table just until it is opened; its files stay.
+    """
+    spark = df.sparkSession
+    unique = f"{name}_{uuid.uuid4().hex}"
+    (df.write.format("parquet").option("compression", "zstd").bucketBy(parts, key)
+     .option("path", area(spark, "llm", unique)).saveAsTable(unique))
+    opened = spark.table(unique)
+    spark.sql(f"DROP TABLE {unique}")
+    return opened
+
+
 def table(spark: SparkSession, base: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a corpus table in the folder ``base``."""
     return spark.read.parquet(f"{base}/{name}.parquet").select(*columns)

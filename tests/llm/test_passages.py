@@ -38,3 +38,19 @@ def test_rows_without_id_come_last(spark):
     size = len(text)
     assert sorted(rows, key=str) == sorted([(None, size, size), (5, size, 0), (5, 5, 0), (None, 0, 0)], key=str)
     assert passages.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_stored_texts_are_not_shuffled_again(spark):
+    docs = spark.createDataFrame([(i, prose(i % 5, 30)) for i in range(20)], "doc_id long, text string")
+    plan = passages.without_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning(block") == 1  # the answers
+
+
+def test_copies_of_frequent_texts_go(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", 3)
+    texts = [prose(1, 30)] * 9 + [prose(2, 30)] * 2 + ["short"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_removed, r.n_spans) for r in passages.without_repeats(docs.union(docs)).collect()}
+    assert rows == {i: (0, 0) if i in (0, 9) or i > 10 else (len(text), 1) for i, text in enumerate(texts)}
+    assert passages.without_repeats(docs.union(docs)).count() == 2 * len(texts)
