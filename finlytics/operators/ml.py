@@ -60,10 +60,11 @@ def fit_forest(train: DataFrame, stages: list, label: str, trees: int = 50, dept
 
     Each split looks at a third of the features, and leaves hold 20 rows at least, so that trees
     fit less to chance.
+    Each row keeps its place in every tree between levels, which saves going down the trees again.
     """
     rf = RandomForestClassifier(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=depth,
                                 seed=seed, impurity="gini", featureSubsetStrategy="onethird",
-                                minInstancesPerNode=20)
+                                minInstancesPerNode=20, cacheNodeIds=True)
     return Pipeline(stages=stages + [rf]).fit(train)
 
 

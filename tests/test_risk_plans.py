@@ -81,6 +81,13 @@ def test_model_selection(spark, sf001):
     assert PipelineModel.load(loan_model_dir(spark, sf001, "loan_selected")).stages
 
 
+def test_model_selection_encodes_once_per_fold(spark, sf0001, monkeypatch):
+    calls, stages = [], selection.feature_stages
+    monkeypatch.setattr(selection, "feature_stages", lambda *a: calls.append(1) or stages(*a))
+    selection.select_model(spark, sf0001)
+    assert len(calls) == selection.FOLDS + 1  # the last for the chosen model
+
+
 @pytest.mark.parametrize("mod,job,sql", [
     (payouts, "payee_rings_job", "PAYEE_RINGS_SQL"), (payouts, "reserve_estimate_job", "RESERVE_ESTIMATE_SQL"),
     (payouts, "payout_reconciliation_job", "PAYOUT_RECONCILIATION_SQL"),
